@@ -196,7 +196,8 @@ def repeat_sales(staged_original: DataFrame) -> DataFrame:
     ``staged_original`` is staging applied to original ('A' status) records only.
     """
     sales = keep_first(staged_original.where(F.col("postcode").isNotNull()), ["transaction_id"],
-                       [F.col("transfer_date").asc(), F.col("price").asc()])
+                       [F.col("transfer_date").asc(), F.col("price").asc(),
+                        F.col("postcode").asc_nulls_last(), F.col("addr_key").asc_nulls_last()])
     w = Window.partitionBy("postcode", "addr_key").orderBy("transfer_date", "transaction_id")
     prev = (sales.withColumn("prev_transaction_id", F.lag("transaction_id").over(w))
             .withColumn("prev_date", F.lag("transfer_date").over(w))
