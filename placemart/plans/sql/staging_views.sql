@@ -294,3 +294,148 @@ income_filled AS (
            ladcd, rgn, true
     FROM income_gaps
 )
+, fz_exact AS (
+    SELECT k.transaction_id, c.lmk_key
+    FROM sale_keys k JOIN stg_certs c ON k.postcode = c.postcode AND k.addr_key = c.addr_key
+),
+fz_open AS (
+    SELECT k.* FROM sale_keys k WHERE NOT EXISTS (SELECT 1 FROM fz_exact e WHERE e.transaction_id = k.transaction_id)
+),
+fz_addr AS (
+    SELECT DISTINCT postcode, addr_key,
+        array_to_string(list_sort(list_filter(regexp_split_to_array(addr_key, '[\t\n\x0B\f\r ]+'), lambda t: t <> '')), ' ') AS a
+    FROM fz_open WHERE postcode IS NOT NULL AND addr_key IS NOT NULL
+),
+fz_cert AS (
+    SELECT postcode, lmk_key,
+        array_to_string(list_sort(list_filter(regexp_split_to_array(addr_key, '[\t\n\x0B\f\r ]+'), lambda t: t <> '')), ' ') AS b
+    FROM stg_certs WHERE addr_key IS NOT NULL
+),
+fz_pairs AS (
+    SELECT row_number() OVER () AS pair_id, f.postcode, f.addr_key, c.lmk_key, f.a, c.b
+    FROM fz_addr f JOIN fz_cert c ON f.postcode = c.postcode
+    WHERE 200.0 * least(length(f.a), length(c.b)) >= 85.0 * (length(f.a) + length(c.b))
+),
+fz_mask AS (
+    SELECT pair_id, substr(a, pos, 1) AS ch, sum((1::HUGEINT) << (pos - 1)) AS m
+    FROM (SELECT pair_id, a, unnest(range(1, length(a) + 1)) AS pos FROM fz_pairs)
+    GROUP BY pair_id, ch
+),
+fz_lcs AS (
+    WITH RECURSIVE steps(pair_id, i, v) AS (
+        SELECT pair_id, 0, ((1::HUGEINT) << length(a)) - 1 FROM fz_pairs
+        UNION ALL
+        SELECT s.pair_id, s.i + 1,
+               ((s.v + (s.v & coalesce(m.m, 0::HUGEINT))) | (s.v - (s.v & coalesce(m.m, 0::HUGEINT))))
+               & (((1::HUGEINT) << length(p.a)) - 1)
+        FROM steps s JOIN fz_pairs p ON s.pair_id = p.pair_id
+        LEFT JOIN fz_mask m ON m.pair_id = s.pair_id AND m.ch = substr(p.b, s.i + 1, 1)
+        WHERE s.i < length(p.b)
+    )
+    SELECT p.pair_id, p.postcode, p.addr_key, p.lmk_key,
+        CASE WHEN length(p.a) + length(p.b) = 0 THEN 100.0
+             ELSE 200.0 * (length(p.a) - bit_count(s.v)) / (length(p.a) + length(p.b)) END AS score
+    FROM fz_pairs p JOIN steps s ON s.pair_id = p.pair_id AND s.i = length(p.b)
+),
+fz_scored AS (
+    SELECT postcode, addr_key, lmk_key, score FROM fz_lcs WHERE score >= 85
+),
+fz_best AS (
+    SELECT * FROM fz_scored
+    QUALIFY row_number() OVER (PARTITION BY postcode, addr_key ORDER BY score DESC, lmk_key) = 1
+),
+stg_links AS (
+    SELECT transaction_id, lmk_key, 'exact' AS match_type, 1.0::DOUBLE AS match_score FROM fz_exact
+    UNION ALL
+    SELECT o.transaction_id, b.lmk_key, 'fuzzy', b.score
+    FROM fz_open o JOIN fz_best b ON o.postcode = b.postcode AND o.addr_key = b.addr_key
+    UNION ALL
+    SELECT o.transaction_id, NULL, 'unmatched', NULL
+    FROM fz_open o
+    WHERE NOT EXISTS (SELECT 1 FROM fz_best b WHERE o.postcode = b.postcode AND o.addr_key = b.addr_key)
+),
+enriched AS (
+    SELECT s.transaction_id, s.price, s.transfer_date, s.transfer_year, s.transfer_month, s.postcode,
+        s.property_type, s.old_new, s.duration, s.paon, s.saon, s.street, s.town_city, s.district, s.county,
+        s.addr_key, l.lmk_key, l.match_type, l.match_score, c.current_energy_rating, c.potential_energy_rating,
+        c.current_energy_efficiency, c.total_floor_area, c.number_habitable_rooms,
+        c.property_type AS cert_property_type, c.built_form, c.construction_age_band, c.tenure, c.main_fuel,
+        c.co2_emissions_current, c.lodgement_date,
+        CASE WHEN c.lodgement_date IS NULL THEN NULL ELSE coalesce(c.lodgement_date <= s.transfer_date, false) END AS cert_before_sale,
+        p.lat, p.lon, p.oa21, p.lsoa21, p.msoa21, p.ladcd, p.rgn, p.ctry, p.imd_rank
+    FROM stg_sales_keyed s
+    LEFT JOIN stg_links l ON s.transaction_id = l.transaction_id
+    LEFT JOIN stg_certs c ON l.lmk_key = c.lmk_key
+    LEFT JOIN stg_postcodes p ON s.postcode = p.postcode
+),
+tx_mart AS (
+    SELECT e.*, g.cell_r7, g.cell_r8, g.cell_r9, g.cell_r10
+    FROM enriched e LEFT JOIN grid_cells g ON e.lat = g.lat AND e.lon = g.lon
+)
+, pi_sales AS (
+    SELECT m.msoa21, m.transfer_year AS year, m.price, m.property_type, m.rgn, i.net_income_median, i.is_interpolated
+    FROM tx_mart m JOIN income_filled i ON m.msoa21 = i.msoa_code AND m.transfer_year = i.financial_year
+    WHERE m.price > 10000 AND i.net_income_median > 1000
+),
+pi_regional AS (
+    SELECT year, rgn, median_price, median_income, median_price / nullif(median_income, 0) AS price_to_income_ratio,
+           ftb_proxy_price, ftb_proxy_price / nullif(median_income, 0) AS ftb_price_to_income, n_transactions,
+           is_interpolated, false AS is_projected
+    FROM (
+        SELECT year, rgn, quantile_cont(price, 0.5) AS median_price,
+               quantile_cont(net_income_median, 0.5) AS median_income,
+               quantile_cont(price, 0.25) FILTER (WHERE property_type IN ('F', 'T')) AS ftb_proxy_price,
+               count(*) AS n_transactions, bool_and(is_interpolated) AS is_interpolated
+        FROM pi_sales WHERE rgn IS NOT NULL AND NOT starts_with(rgn, 'S') AND year BETWEEN 2011 AND 2022
+        GROUP BY year, rgn
+    ) WHERE median_price IS NOT NULL AND median_income IS NOT NULL
+),
+pi_national AS (
+    SELECT year, 'excl_london' AS rgn, median_price, median_income,
+           median_price / nullif(median_income, 0) AS price_to_income_ratio, ftb_proxy_price,
+           ftb_proxy_price / nullif(median_income, 0) AS ftb_price_to_income, n_transactions, is_interpolated,
+           false AS is_projected
+    FROM (
+        SELECT year, quantile_cont(price, 0.5) AS median_price, quantile_cont(net_income_median, 0.5) AS median_income,
+               quantile_cont(price, 0.25) FILTER (WHERE property_type IN ('F', 'T')) AS ftb_proxy_price,
+               count(*) AS n_transactions, bool_and(is_interpolated) AS is_interpolated
+        FROM pi_sales WHERE rgn IS NOT NULL AND rgn NOT IN ('E12000007', 'S99999999') AND year BETWEEN 2011 AND 2022
+        GROUP BY year
+    ) WHERE median_price IS NOT NULL
+),
+pi_fit AS (
+    SELECT rgn, count(*) AS n_points, regr_slope(median_income, CAST(year AS DOUBLE)) AS slope,
+           regr_intercept(median_income, CAST(year AS DOUBLE)) AS intercept, CAST(max(year) AS INTEGER) AS anchor_year,
+           arg_max(median_income, year) AS anchor_income
+    FROM (SELECT * FROM pi_regional UNION ALL SELECT * FROM pi_national)
+    WHERE NOT is_interpolated AND median_income IS NOT NULL
+    GROUP BY rgn HAVING count(*) >= 2
+),
+pi_future_sales AS (
+    SELECT transfer_year AS year, rgn, price, property_type FROM tx_mart
+    WHERE transfer_year BETWEEN 2023 AND 2026 AND price > 10000 AND rgn IS NOT NULL
+),
+pi_future_prices AS (
+    SELECT year, rgn, quantile_cont(price, 0.5) AS median_price,
+           quantile_cont(price, 0.25) FILTER (WHERE property_type IN ('F', 'T')) AS ftb_proxy_price,
+           count(*) AS n_transactions
+    FROM pi_future_sales WHERE NOT starts_with(rgn, 'S') GROUP BY year, rgn
+    UNION ALL
+    SELECT year, 'excl_london', quantile_cont(price, 0.5),
+           quantile_cont(price, 0.25) FILTER (WHERE property_type IN ('F', 'T')), count(*)
+    FROM pi_future_sales WHERE rgn NOT IN ('E12000007', 'S99999999') GROUP BY year
+),
+pi_projected AS (
+    SELECT p.year, p.rgn, p.median_price, f.median_income,
+           p.median_price / nullif(f.median_income, 0) AS price_to_income_ratio, p.ftb_proxy_price,
+           p.ftb_proxy_price / nullif(f.median_income, 0) AS ftb_price_to_income, p.n_transactions,
+           false AS is_interpolated, true AS is_projected
+    FROM (
+        SELECT rgn, y AS year,
+               least(greatest(intercept + slope * y, 0.85 * anchor_income), 1.15 * anchor_income) AS median_income
+        FROM (SELECT *, unnest(range(2023, 2027)) AS y FROM pi_fit)
+    ) f JOIN pi_future_prices p ON f.rgn = p.rgn AND f.year = p.year
+),
+pi_mart AS (
+    SELECT * FROM pi_regional UNION ALL SELECT * FROM pi_national UNION ALL SELECT * FROM pi_projected
+)
