@@ -95,13 +95,18 @@ def link_cascade(
     threshold: float = DEFAULT_THRESHOLD,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
-    """Exactly one link row per left id: exact, else best fuzzy, else unmatched."""
+    """Exactly one link row per left id: exact, else best fuzzy, else unmatched.
+
+    The open ids are joined once to their best candidate; a missing candidate
+    marks the id unmatched, so the fuzzy result is computed a single time.
+    """
     exact = exact_links(keys, certs)
     open_keys = unlinked(keys, exact)
-    fuzzy = fuzzy_best(open_keys, scored_address_pairs(open_keys, certs, threshold, chunk_rows))
-    rest = (unlinked(open_keys, fuzzy)
-            .select("transaction_id",
-                    F.lit(None).cast("string").alias("lmk_key"),
-                    F.lit("unmatched").alias("match_type"),
-                    F.lit(None).cast("double").alias("match_score")))
-    return exact.unionByName(fuzzy).unionByName(rest)
+    scored = scored_address_pairs(open_keys, certs, threshold, chunk_rows)
+    best = keep_first(scored, ["postcode", "addr_key"], [F.col("score").desc(), F.col("lmk_key").asc()])
+    found = F.col("lmk_key").isNotNull()
+    rest = (open_keys.join(best, ["postcode", "addr_key"], "left")
+            .select("transaction_id", "lmk_key",
+                    F.when(found, F.lit("fuzzy")).otherwise(F.lit("unmatched")).alias("match_type"),
+                    F.when(found, F.col("score")).alias("match_score")))
+    return exact.unionByName(rest)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placemart.operators import linkage
 from placemart.operators.blocking import DEFAULT_CHUNK_ROWS
 from placemart.plans import crime, income, price_income, staging, transactions
+from placemart.session import materialise
 from placemart.sources.tables import SourceTables
 
 
@@ -67,7 +68,8 @@ class Workspace:
 
     @cached_property
     def links(self) -> DataFrame:
-        return linkage.link_cascade(self.sale_keys, self.staged_certificates, self.threshold, self.chunk_rows)
+        return materialise(linkage.link_cascade(self.sale_keys, self.staged_certificates, self.threshold,
+                                                self.chunk_rows))
 
     # enrichment and grid
     @cached_property
@@ -77,7 +79,7 @@ class Workspace:
 
     @cached_property
     def transactions_mart(self) -> DataFrame:
-        return transactions.transactions_mart(self.enriched_sales)
+        return materialise(transactions.transactions_mart(self.enriched_sales))
 
     @cached_property
     def postcode_cells(self) -> DataFrame:

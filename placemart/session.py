@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, ANSI casts (a bad strict cast fails
 # the job), adaptive execution for runtime re-planning and skew splitting, and
@@ -76,3 +76,14 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder below the scratch root for one run."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for tables that later plans read several times (the link table, the
+    transaction mart): they are stored, not recomputed, and a lost executor
+    re-reads stored files instead of replaying the whole linkage.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
