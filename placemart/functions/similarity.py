@@ -15,6 +15,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -24,6 +25,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WORD = 64
 
+# Characters counted one by one for the common-character bound: the letters,
+# digits and space that address keys consist of.  Every other character is
+# counted in one shared class, which keeps the bound exact for any text.
+COUNTED_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789 "
+
+
+def character_counts(col: Column | str, prefix: str) -> list[Column]:
+    """One count column per counted character, plus one for all other characters."""
+    text = F.col(col) if isinstance(col, str) else col
+    counts = [(F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))).alias(f"{prefix}{i}")
+              for i, ch in enumerate(COUNTED_CHARACTERS)]
+    counted = sum((F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+                   for ch in COUNTED_CHARACTERS), F.lit(0))
+    return counts + [(F.length(text) - counted).alias(f"{prefix}other")]
+
+
+def common_character_bound(left_prefix: str, right_prefix: str) -> Column:
+    """Upper bound of the common subsequence of two counted strings.
+
+    Each character of a common subsequence is matched with an equal character
+    on the other side, so a character class can contribute at most the smaller
+    of its two counts.  The bound is computed natively, pair by pair, before
+    any Python scoring.
+    """
+    names = [str(i) for i in range(len(COUNTED_CHARACTERS))] + ["other"]
+    return sum((F.least(F.col(f"{left_prefix}{n}"), F.col(f"{right_prefix}{n}")) for n in names), F.lit(0))
+
 
 def _lcs_bigint(a: str, b: str) -> int:
     """Bit-parallel LCS on Python integers, for patterns longer than one word."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemart.functions.similarity import token_sort_score
+from placemart.functions.similarity import character_counts, common_character_bound, token_sort_score
 from placemart.functions.text import token_sorted
 from placemart.operators.blocking import DEFAULT_CHUNK_ROWS, blocked_pairs
 from placemart.operators.dedup import keep_first
@@ -54,20 +54,22 @@ def scored_address_pairs(
     certificate of the same postcode whose similarity is at least ``threshold``.
 
     Addresses are scored once, however many sales share them.  Token sorting
-    and a length bound run natively before the Python scorer: since the common
-    subsequence is at most the shorter string, ``200*min(la,lb)/(la+lb)`` bounds
-    the score and drops hopeless pairs without scoring them.
+    and an exact bound run natively before the Python scorer: a common
+    subsequence uses each character at most as often as the rarer side has it,
+    so ``200*sum(min(count_a(c), count_b(c)))/(la+lb)`` bounds the score and
+    drops hopeless pairs without scoring them.
     """
     addresses = (open_keys.where(F.col("postcode").isNotNull() & F.col("addr_key").isNotNull())
                  .select("postcode", "addr_key").distinct()
-                 .withColumn("_a", token_sorted("addr_key"))
-                 .withColumn("_la", F.length("_a")))
+                 .withColumn("_a", token_sorted("addr_key")))
+    addresses = addresses.select("*", F.length("_a").alias("_la"), *character_counts("_a", "_ca"))
     candidates = (certs.where(F.col("postcode").isNotNull() & F.col("addr_key").isNotNull())
                   .select("postcode", "lmk_key", F.col("addr_key").alias("_cert_key"))
-                  .withColumn("_b", token_sorted("_cert_key"))
-                  .withColumn("_lb", F.length("_b")))
+                  .withColumn("_b", token_sorted("_cert_key")))
+    candidates = candidates.select("*", F.length("_b").alias("_lb"), *character_counts("_b", "_cb"))
     pairs = blocked_pairs(addresses, candidates, "postcode", "addr_key", "lmk_key", chunk_rows)
-    bound = F.lit(200.0) * F.least("_la", "_lb") >= F.lit(float(threshold)) * (F.col("_la") + F.col("_lb"))
+    common = common_character_bound("_ca", "_cb")
+    bound = F.lit(200.0) * common >= F.lit(float(threshold)) * (F.col("_la") + F.col("_lb"))
     scored = (pairs.where(bound)
               .withColumn("score", token_sort_score(F.col("_a"), F.col("_b")))
               .where(F.col("score") >= float(threshold)))
