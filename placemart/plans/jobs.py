@@ -143,6 +143,14 @@ def match_rates(spark: SparkSession, root: str) -> DataFrame:
     return reports.match_rates(Workspace(spark, root).enriched_sales)
 
 
+def match_rates_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return reports.match_rates_by_type(Workspace(spark, root).enriched_sales)
+
+
+def fuzzy_score_bands(spark: SparkSession, root: str) -> DataFrame:
+    return reports.fuzzy_score_bands(Workspace(spark, root).enriched_sales)
+
+
 def rating_mix(spark: SparkSession, root: str) -> DataFrame:
     return reports.rating_mix(Workspace(spark, root).enriched_sales)
 

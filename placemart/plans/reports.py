@@ -92,6 +92,38 @@ def match_rates(enriched: DataFrame) -> DataFrame:
     return out.withColumn("pct_linked", pct(F.col("n_exact") + F.col("n_fuzzy"), F.col("n")))
 
 
+def match_rates_by_type(enriched: DataFrame) -> DataFrame:
+    """Link outcome per property type and tenure, with the median fuzzy score:
+    shows which kinds of property the address clean-up should target."""
+    mt = F.col("match_type")
+    out = enriched.groupBy("property_type", "duration").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(mt == "exact").alias("n_exact"),
+        F.count_if(mt == "fuzzy").alias("n_fuzzy"),
+        F.count_if(mt == "unmatched").alias("n_unmatched"),
+        F.median(F.when(mt == "fuzzy", F.col("match_score"))).alias("median_fuzzy_score"))
+    return out.select("property_type", "duration", "n", "n_exact", "n_fuzzy", "n_unmatched",
+                      pct(F.col("n_exact") + F.col("n_fuzzy"), F.col("n")).alias("pct_linked"),
+                      "median_fuzzy_score")
+
+
+# Lower edges of the fuzzy score bands; the last band is closed at 100.
+SCORE_BAND_EDGES = (85, 90, 95)
+
+
+def fuzzy_score_bands(enriched: DataFrame) -> DataFrame:
+    """Number of fuzzy links per region and score band [85, 90), [90, 95), [95, 100],
+    for choosing the similarity threshold."""
+    score = F.col("match_score")
+    band = F.lit(None).cast("int")
+    for edge in SCORE_BAND_EDGES:
+        band = F.when(score >= edge, F.lit(edge)).otherwise(band)
+    return (enriched.where(F.col("match_type") == "fuzzy")
+            .groupBy("rgn", band.alias("score_band"))
+            .agg(F.count(F.lit(1)).alias("n_links"), F.min(score).alias("min_score"),
+                 F.max(score).alias("max_score")))
+
+
 def rating_mix(enriched: DataFrame) -> DataFrame:
     counts = (enriched.where(F.col("match_type").isin(*LINKED))
               .groupBy("rgn", "transfer_year", "current_energy_rating").agg(F.count(F.lit(1)).alias("n")))
