@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading / trailing Unicode space separators (U+0020, U+00A0, ...); tabs stay.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
-# Leading / trailing whitespace of any kind, for cells of survey sheets.
-_EDGE_WHITESPACE = r"^[\s\p{Zs}]+|[\s\p{Zs}]+$"
+# The Unicode space separators (category Zs): space, no-break space, ogham
+# space mark, en quad .. hair space, narrow no-break space, medium
+# mathematical space and ideographic space.
+SPACE_SEPARATORS = ("\u0020\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
+                    "\u2008\u2009\u200a\u202f\u205f\u3000")
+# Space separators plus tab, line feed, vertical tab, form feed and carriage return.
+WHITESPACE = SPACE_SEPARATORS + "\t\n\u000b\f\r"
 # The first run of postcode whitespace: space, tab, CR, LF, FF.
 _FIRST_SPACE_RUN = r"^([^\t\n\f\r ]*)[\t\n\f\r ]+"
 
@@ -22,13 +25,13 @@ def _c(col: Column | str) -> Column:
 
 
 def strip_spaces(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode space characters (not tabs)."""
-    return F.regexp_replace(_c(col), _EDGE_SPACES, "")
+    """Remove leading and trailing Unicode space separators (not tabs)."""
+    return F.btrim(_c(col), F.lit(SPACE_SEPARATORS))
 
 
 def strip_whitespace(col: Column | str) -> Column:
     """Remove leading and trailing whitespace including tabs and line breaks."""
-    return F.regexp_replace(_c(col), _EDGE_WHITESPACE, "")
+    return F.btrim(_c(col), F.lit(WHITESPACE))
 
 
 def clean_text(col: Column | str) -> Column:
