@@ -230,11 +230,23 @@ def repeat_sales(staged_original: DataFrame) -> DataFrame:
     sales = keep_first(staged_original.where(F.col("postcode").isNotNull()), ["transaction_id"],
                        [F.col("transfer_date").asc(), F.col("price").asc(),
                         F.col("postcode").asc_nulls_last(), F.col("addr_key").asc_nulls_last()])
-    w = Window.partitionBy("postcode", "addr_key").orderBy("transfer_date", "transaction_id")
-    prev = (sales.withColumn("prev_transaction_id", F.lag("transaction_id").over(w))
-            .withColumn("prev_date", F.lag("transfer_date").over(w))
-            .withColumn("prev_price", F.lag("price").over(w))
-            .where(F.col("prev_transaction_id").isNotNull()))
+    sales = sales.withColumn("_month", _month_index(F.col("transfer_date")))
+    address = ["postcode", "addr_key"]
+    # The predecessor is found inside (address, month) groups, so one address
+    # with very many sales is spread over its months instead of one task.
+    in_month = Window.partitionBy(*address, "_month").orderBy("transfer_date", "transaction_id")
+    sale = F.struct("transfer_date", "transaction_id", "price")
+    within = sales.withColumn("_prev", F.lag(sale).over(in_month))
+    # The first sale of a month follows the last sale of the address's previous
+    # month with sales: one row per (address, month), ordered per address.
+    last = sales.groupBy(*address, "_month").agg(F.max(sale).alias("_last"))
+    carry = last.select(*address, "_month",
+                        F.lag("_last").over(Window.partitionBy(*address).orderBy("_month")).alias("_carry"))
+    prev = (within.join(carry, [*address, "_month"], "left")
+            .withColumn("_prev", F.coalesce("_prev", "_carry"))
+            .where(F.col("_prev").isNotNull())
+            .select("*", F.col("_prev.transaction_id").alias("prev_transaction_id"),
+                    F.col("_prev.transfer_date").alias("prev_date"), F.col("_prev.price").alias("prev_price")))
     months = ((F.year("transfer_date") * 12 + F.month("transfer_date"))
               - (F.year("prev_date") * 12 + F.month("prev_date")))
     return prev.select("transaction_id", "postcode", "addr_key", "transfer_date", "price",

@@ -279,3 +279,30 @@ def test_long_and_wide_incident_counts(spark):
     assert sorted(r["total_crimes"] for r in wide) == [1, 3]
     for r in wide:
         assert r["total_crimes"] == r["burglary"] + r["shop_theft"]
+
+
+# ---------------------------------------------------------------- repeat sales
+
+def test_repeat_sales_predecessor_across_and_within_months(spark):
+    from placemart.plans import reports
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        address = "1 HOT ROAD" if i % 3 else f"{i} OTHER ROAD"
+        day = dt.date(2015, 1, 1) + dt.timedelta(days=rng.randint(0, 2000))
+        rows.append((f"T{i:04d}", 100_000 + i, day, "AB1 2CD", address))
+    rows.append(("T9999", 5, dt.date(2016, 2, 2), "AB1 2CD", "1 HOT ROAD"))
+    sales = spark.createDataFrame(rows, "transaction_id string, price int, transfer_date date, postcode string, "
+                                        "addr_key string")
+    got = {r["transaction_id"]: (r["prev_transaction_id"], r["prev_price"], r["months_between"])
+           for r in reports.repeat_sales(sales).collect()}
+    expected = {}
+    by_address = {}
+    for row in sorted(rows, key=lambda r: (r[4], r[2], r[0])):
+        prev = by_address.get(row[4])
+        if prev is not None:
+            months = (row[2].year * 12 + row[2].month) - (prev[2].year * 12 + prev[2].month)
+            expected[row[0]] = (prev[0], prev[1], months)
+        by_address[row[4]] = row
+    assert got == expected
