@@ -67,10 +67,8 @@ def scratch_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage so that "
             "written tables survive the loss of an executor"
         )
-    root = tempfile.mkdtemp(prefix="placemart-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="placemart-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_scratch_folder(spark: SparkSession, label: str) -> str:

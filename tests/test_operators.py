@@ -306,3 +306,19 @@ def test_repeat_sales_predecessor_across_and_within_months(spark):
             expected[row[0]] = (prev[0], prev[1], months)
         by_address[row[4]] = row
     assert got == expected
+
+
+# ---------------------------------------------------------------- pre-flight
+
+def test_preflight_names_missing_table_and_column(spark, tmp_path):
+    from placemart.sources.tables import MissingInputError, REQUIRED_COLUMNS, preflight
+
+    root = str(tmp_path)
+    with pytest.raises(MissingInputError, match="input table msoa_lookup not found"):
+        preflight(spark, root, ["msoa_lookup"])
+    spark.createDataFrame([("E02000001",)], "msoa11cd string").write.parquet(f"{root}/msoa_lookup.parquet")
+    with pytest.raises(MissingInputError, match="msoa_lookup lacks required column.*msoa21cd"):
+        preflight(spark, root, ["msoa_lookup"])
+    spark.createDataFrame([("E02000001", "E02000002")], "msoa11cd string, msoa21cd string").write.mode(
+        "overwrite").parquet(f"{root}/msoa_lookup.parquet")
+    assert preflight(spark, root, ["msoa_lookup"]).first()["n_required"] == len(REQUIRED_COLUMNS["msoa_lookup"])
