@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemart.operators import linkage
-from placemart.plans import crime, income, price_income, reports, staging
+from placemart.plans import crime, income, price_income, price_index, reports, staging
 from placemart.plans.workspace import Workspace
 from placemart.session import new_scratch_folder
 from placemart.sources.sinks import read_mart, write_mart, write_report, write_stage
@@ -180,6 +180,13 @@ def repeat_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.repeat_sales(staging.stage_sales(raw.where(F.col("record_status") == "A")))
 
 
+def repeat_sales_index(spark: SparkSession, root: str) -> DataFrame:
+    """Repeat-sales price index per region and year from consecutive sales of one address."""
+    ws = Workspace(spark, root)
+    pairs = reports.repeat_sales(staging.stage_sales(ws.src.price_paid.where(F.col("record_status") == "A")))
+    return price_index.repeat_sales_index(pairs, ws.staged_postcodes)
+
+
 # grid
 def postcode_cells(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).postcode_cells

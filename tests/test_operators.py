@@ -322,3 +322,52 @@ def test_preflight_names_missing_table_and_column(spark, tmp_path):
     spark.createDataFrame([("E02000001", "E02000002")], "msoa11cd string, msoa21cd string").write.mode(
         "overwrite").parquet(f"{root}/msoa_lookup.parquet")
     assert preflight(spark, root, ["msoa_lookup"]).first()["n_required"] == len(REQUIRED_COLUMNS["msoa_lookup"])
+
+
+# ---------------------------------------------------------------- repeat-sales index
+
+def test_repeat_sales_index_equals_least_squares_over_pairs(spark):
+    import numpy as np
+    from placemart.plans import price_index
+
+    rng = random.Random(5)
+    true_log = {2010 + i: 0.05 * i + (0.02 if i % 3 == 0 else 0.0) for i in range(8)}
+    rows = []
+    for i in range(400):
+        y1, y2 = sorted(rng.sample(range(2010, 2018), 2))
+        p1 = 100_000 + rng.randint(0, 50_000)
+        p2 = int(p1 * np.exp(true_log[y2] - true_log[y1] + rng.gauss(0, 0.03)))
+        postcode = "AB1 2CD" if i % 2 else "ZZ9 9ZZ"
+        rows.append((postcode, dt.date(y2, 6, 1), p2, dt.date(y1, 3, 1), p1))
+    rows.append(("AB1 2CD", dt.date(2012, 6, 1), 0, dt.date(2011, 1, 1), 5))        # unusable price
+    rows.append(("AB1 2CD", dt.date(2012, 6, 1), 90_000, dt.date(2012, 1, 1), 80_000))  # same year
+    pairs = spark.createDataFrame(rows, "postcode string, transfer_date date, price int, prev_date date, prev_price int")
+    postcodes = spark.createDataFrame([("AB1 2CD", "R1"), ("ZZ9 9ZZ", "R2")], "postcode string, rgn string")
+    got = {(r["rgn"], r["year"]): r["log_index"] for r in price_index.repeat_sales_index(pairs, postcodes).collect()}
+    for rgn, postcode in (("R1", "AB1 2CD"), ("R2", "ZZ9 9ZZ")):
+        mine = [r for r in rows[:400] if r[0] == postcode]
+        years = sorted({r[3].year for r in mine} | {r[1].year for r in mine})
+        design = np.zeros((len(mine), len(years)))
+        for n, r in enumerate(mine):
+            design[n, years.index(r[3].year)] -= 1
+            design[n, years.index(r[1].year)] += 1
+        target = np.log(np.array([r[2] / r[4] for r in mine]))
+        beta = np.linalg.lstsq(design[:, 1:], target, rcond=None)[0]
+        expected = dict(zip(years, [0.0, *beta]))
+        assert {y: got[(rgn, y)] for y in years} == pytest.approx(expected, abs=1e-9)
+        assert got[(rgn, years[-1])] == pytest.approx(true_log[years[-1]] - true_log[years[0]], abs=0.02)
+
+
+def test_repeat_sales_index_runs_on_sample_tables(spark):
+    import os
+
+    from placemart.plans import jobs
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = jobs.repeat_sales_index(spark, root).collect()
+    assert rows and all(r["price_index"] > 0 for r in rows)
+    firsts = {}
+    for r in rows:
+        firsts.setdefault(r["rgn"], []).append((r["year"], r["price_index"]))
+    for values in firsts.values():
+        assert min(values)[1] == pytest.approx(100.0)
