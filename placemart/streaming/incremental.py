@@ -10,9 +10,11 @@
   a retried batch overwrites its own folder, and the current mart is the
   newest version of each group.
 * ``certificates_upsert_stream``: arriving certificate batches are staged and
-  merged into a latest-per-address table.  Each batch writes a complete new
-  table version named by its batch id; the merge keeps the same row whatever
-  the split and order of batches, so a replayed batch changes nothing.
+  merged into a latest-per-address table kept in postcode-hash buckets.  Each
+  batch rewrites only the buckets its rows fall in, as a new version named by
+  its batch id; the current table is the newest version of every bucket.  The
+  merge keeps the same row whatever the split and order of batches, and a
+  replayed batch rewrites its own version from the same inputs.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import StructType
 
 from placemart.operators.dedup import keep_first, latest_per_key
@@ -64,42 +67,57 @@ def read_crime_long(spark: SparkSession, target: str) -> DataFrame:
     return current.select(*crime.LONG_COLUMNS)
 
 
-def _latest_version(spark: SparkSession, target: str, before: int) -> DataFrame | None:
+# Number of postcode-hash buckets of the latest-certificate table; a batch
+# rewrites only the buckets it touches.
+UPSERT_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64(F.col("postcode")), F.lit(UPSERT_BUCKETS)).cast("int")
+
+
+def _current_buckets(spark: SparkSession, target: str, before: int) -> DataFrame | None:
+    """Rows of the newest version below ``before`` of every bucket, with their bucket."""
     try:
         versions = spark.read.parquet(target)
-    except Exception:  # no version written yet
+    except AnalysisException:  # nothing written yet
         return None
-    newest = versions.where(F.col("version") < before).agg(F.max("version")).first()[0]
-    if newest is None:
+    older = versions.where(F.col("version") < before)
+    newest = older.groupBy("bucket").agg(F.max("version").alias("version"))
+    if newest.isEmpty():
         return None
-    return versions.where(F.col("version") == newest).drop("version")
+    # One row per bucket: small by construction, so it is broadcast to prune the scan.
+    return older.join(F.broadcast(newest), ["bucket", "version"]).drop("version")
 
 
 def merge_certificates(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge staged certificates into the stored table by (postcode, addr_key):
     the later lodgement date wins, a null date never beats a dated row, and
-    equal dates (two nulls count as equal) go to the smaller lmk_key."""
-    rows = batch.select(*UPSERT_COLUMNS)
+    equal dates (two nulls count as equal) go to the smaller lmk_key.  Only the
+    buckets that the batch touches are read and returned."""
+    rows = batch.select(*UPSERT_COLUMNS).withColumn("bucket", _bucket())
     if current is not None:
-        rows = current.select(*UPSERT_COLUMNS).unionByName(rows)
+        touched = rows.select("bucket").distinct()
+        kept = current.select(*UPSERT_COLUMNS, "bucket").join(F.broadcast(touched), "bucket", "left_semi")
+        rows = kept.unionByName(rows)
     return latest_per_key(rows, ["postcode", "addr_key"], "lodgement_date", "lmk_key")
 
 
 def certificates_upsert_stream(spark: SparkSession, landing: str, schema: StructType, target: str,
                                checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
-    """Merge certificate files arriving in ``landing`` into the versioned table at ``target``."""
+    """Merge certificate files arriving in ``landing`` into the bucketed table at ``target``."""
     typed = staging.typed_certificates(_source(spark, landing, schema, files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_certificates(_latest_version(spark, target, batch_id), batch)
-        merged.write.mode("overwrite").parquet(f"{target}/version={batch_id}")
+        merged = merge_certificates(_current_buckets(spark, target, batch_id), batch)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/version={batch_id}")
 
     return (typed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def read_certificates_current(spark: SparkSession, target: str) -> DataFrame:
-    latest = _latest_version(spark, target, before=2**62)
-    if latest is None:
+    current = _current_buckets(spark, target, before=2**62)
+    if current is None:
         raise FileNotFoundError(f"no merged certificate table at {target}")
-    return latest.select(*UPSERT_COLUMNS)
+    return current.select(*UPSERT_COLUMNS)

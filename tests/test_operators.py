@@ -371,3 +371,26 @@ def test_repeat_sales_index_runs_on_sample_tables(spark):
         firsts.setdefault(r["rgn"], []).append((r["year"], r["price_index"]))
     for values in firsts.values():
         assert min(values)[1] == pytest.approx(100.0)
+
+
+# ---------------------------------------------------------------- certificate upsert
+
+def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    import os
+
+    from placemart.streaming import incremental
+
+    schema = ("postcode string, addr_key string, lmk_key string, lodgement_date date, "
+              "current_energy_rating string, total_floor_area float")
+    first = spark.createDataFrame(
+        [(f"AB{i} 1CD", "1 HIGH ROAD", f"L{i}", dt.date(2020, 1, 1), "C", 50.0) for i in range(40)], schema)
+    target = str(tmp_path / "table")
+    merged = incremental.merge_certificates(incremental._current_buckets(spark, target, 0), first)
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/version=0")
+    second = spark.createDataFrame([("AB3 1CD", "1 HIGH ROAD", "N3", dt.date(2021, 1, 1), "B", 55.0),
+                                    ("AB3 1CD", "1 HIGH ROAD", "N4", dt.date(2019, 1, 1), "A", 60.0)], schema)
+    merged = incremental.merge_certificates(incremental._current_buckets(spark, target, 1), second)
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/version=1")
+    assert len([d for d in os.listdir(f"{target}/version=1") if d.startswith("bucket=")]) == 1
+    current = {r["postcode"]: r["lmk_key"] for r in incremental.read_certificates_current(spark, target).collect()}
+    assert len(current) == 40 and current["AB3 1CD"] == "N3" and current["AB7 1CD"] == "L7"
