@@ -34,6 +34,19 @@ def block_grid(left: DataFrame, right: DataFrame, block: str, chunk_rows: int) -
                     F.ceil(F.col("_nr") / chunk_rows).cast("int").alias("_gr")))
 
 
+def grid_from_sizes(sizes: DataFrame, block: str, chunk_rows: int) -> DataFrame:
+    """Chunk counts from given row counts per block (columns ``block``, ``_nl``, ``_nr``).
+
+    The counts may be upper bounds, for example rows per block in a raw table
+    that the paired tables are derived from by filtering and de-duplication:
+    a larger grid replicates a little more but pairs every row exactly once.
+    """
+    return (sizes.where((F.col("_nl") > chunk_rows) | (F.col("_nr") > chunk_rows))
+            .select(block,
+                    F.ceil(F.col("_nl") / chunk_rows).cast("int").alias("_gl"),
+                    F.ceil(F.col("_nr") / chunk_rows).cast("int").alias("_gr")))
+
+
 def blocked_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -42,17 +55,24 @@ def blocked_pairs(
     right_id: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     partitions: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """All (left, right) row pairs with equal, non-null ``block``.
 
     ``left`` and ``right`` must not share column names other than ``block``.
     ``left_id`` / ``right_id`` spread rows over chunks; they need not be unique.
+    ``sizes`` (block, _nl, _nr) gives upper bounds of the rows per block when
+    they are cheaper to get than counting ``left`` and ``right``, which would
+    compute both inputs one more time.
     """
     spark = left.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     left = left.where(F.col(block).isNotNull())
     right = right.where(F.col(block).isNotNull())
-    grid = block_grid(left, right, block, chunk_rows)
+    if sizes is None:
+        grid = block_grid(left, right, block, chunk_rows)
+    else:
+        grid = grid_from_sizes(sizes, block, chunk_rows)
     # The grid is small; adaptive execution broadcasts it once its measured
     # size is below the broadcast threshold and splits skewed partitions otherwise.
     lg = left.join(grid, block, "left").fillna({"_gl": 1, "_gr": 1})

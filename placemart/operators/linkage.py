@@ -49,6 +49,7 @@ def scored_address_pairs(
     certs: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    block_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """(postcode, addr_key, lmk_key, score) for every distinct open address and
     certificate of the same postcode whose similarity is at least ``threshold``.
@@ -58,6 +59,10 @@ def scored_address_pairs(
     subsequence uses each character at most as often as the rarer side has it,
     so ``200*sum(min(count_a(c), count_b(c)))/(la+lb)`` bounds the score and
     drops hopeless pairs without scoring them.
+
+    ``block_sizes`` (postcode, _nl, _nr), upper bounds of open addresses and
+    certificates per postcode, sizes the split of large postcodes without
+    recomputing both inputs; by default the inputs are counted.
     """
     addresses = (open_keys.where(F.col("postcode").isNotNull() & F.col("addr_key").isNotNull())
                  .select("postcode", "addr_key").distinct()
@@ -67,7 +72,8 @@ def scored_address_pairs(
                   .select("postcode", "lmk_key", F.col("addr_key").alias("_cert_key"))
                   .withColumn("_b", token_sorted("_cert_key")))
     candidates = candidates.select("*", F.length("_b").alias("_lb"), *character_counts("_b", "_cb"))
-    pairs = blocked_pairs(addresses, candidates, "postcode", "addr_key", "lmk_key", chunk_rows)
+    pairs = blocked_pairs(addresses, candidates, "postcode", "addr_key", "lmk_key", chunk_rows,
+                          sizes=block_sizes)
     common = common_character_bound("_ca", "_cb")
     bound = F.lit(200.0) * common >= F.lit(float(threshold)) * (F.col("_la") + F.col("_lb"))
     scored = (pairs.where(bound)
@@ -96,6 +102,7 @@ def link_cascade(
     certs: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    block_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly one link row per left id: exact, else best fuzzy, else unmatched.
 
@@ -104,7 +111,7 @@ def link_cascade(
     """
     exact = exact_links(keys, certs)
     open_keys = unlinked(keys, exact)
-    scored = scored_address_pairs(open_keys, certs, threshold, chunk_rows)
+    scored = scored_address_pairs(open_keys, certs, threshold, chunk_rows, block_sizes)
     best = keep_first(scored, ["postcode", "addr_key"], [F.col("score").desc(), F.col("lmk_key").asc()])
     found = F.col("lmk_key").isNotNull()
     rest = (open_keys.join(best, ["postcode", "addr_key"], "left")
