@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placemart.llm.storage import stored
-from placemart.llm.text_arrays import SLICE_BYTES, slices
+from placemart.llm.text_arrays import slices
 from placemart.llm.tokens import read_tokenizer, worker_encoder
 
 #: (length, first rank, end rank, first sequence, pieces per sequence, offset of the first)
@@ -111,7 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
         block = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for part in slices(batch, "text", 4 * SLICE_BYTES):
+            for part in slices(batch, "text", 16 << 20):
                 ids, bounds = encoder.encode(part.column("text"), end_id)
                 total = np.diff(bounds)
                 pieces = -(-total // capacity)

@@ -24,6 +24,9 @@ STATISTICS = ("words", "word_bytes", "capitals", "exclamations", "symbols", "bar
               "repeats", "distinct")
 _KINDS = {"capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "exclamations": b"!", "symbols": b"#$%&*@\\^_`~<>{}[]+=",
           "bars": b"|", "digits": b"0123456789", "stops": b".,;:?", "lines": b"\n"}
+_KIND = np.zeros(256, np.uint8)  # the kind of each byte, counted from 1
+for _i, _bytes in enumerate(_KINDS.values(), 1):
+    _KIND[list(_bytes)] = _i
 
 
 def statistics(texts: pa.Array) -> np.ndarray:
@@ -31,26 +34,24 @@ def statistics(texts: pa.Array) -> np.ndarray:
     data, bounds = utf8_view(texts)
     words, ends = word_hashes(texts)
 
-    def per_row(flags: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return np.diff(np.append(0, np.cumsum(flags, dtype=np.int64))[at]).astype(float)
-
-    count = np.diff(ends).astype(float)
+    count = np.diff(ends)
     n = np.maximum(count, 1)
-    row = np.repeat(np.arange(len(count)), np.diff(ends))
-    order = np.lexsort((words, row))
-    new = np.ones(len(words), bool)
-    new[1:] = (words[order][1:] != words[order][:-1]) | (row[order][1:] != row[order][:-1])
-    again = np.zeros(len(words), bool)
-    again[1:] = (words[1:] == words[:-1]) & (row[1:] == row[:-1])
-    shares = {"word_bytes": np.diff(bounds) / n, "repeats": per_row(again, ends) / n}
-    for name, kind in _KINDS.items():
-        table = np.zeros(256, bool)
-        table[list(kind)] = True
-        shares[name] = per_row(table[data], bounds) / n
+    row = np.repeat(np.arange(len(count)), count)
+    bits = np.uint64(len(count).bit_length())
+    ordered = np.sort((row.astype(np.uint64) << (np.uint64(64) - bits)) | (words >> bits))
+    distinct = ordered[np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]] >> (np.uint64(64) - bits)
+    again = row[1:][(words[1:] == words[:-1]) & (row[1:] == row[:-1])]
+    kind = _KIND[data]
+    at = np.flatnonzero(kind)
+    of_row = np.searchsorted(bounds, at, side="right") - 1
+    kinds = np.bincount(of_row * 8 + kind[at], minlength=8 * len(count)).reshape(-1, 8)
+    shares = {name: kinds[:, i] / n for i, name in enumerate(_KINDS, 1)}
+    shares["word_bytes"] = np.diff(bounds) / n
+    shares["repeats"] = np.bincount(again, minlength=len(count)) / n
     # The offset keeps a single odd character in a long text from standing out.
     columns = {name: np.log(share + 0.05) for name, share in shares.items()}
     columns["words"] = np.log1p(count)
-    columns["distinct"] = np.log1p(per_row(new, ends)) / np.log1p(n)
+    columns["distinct"] = np.log1p(np.bincount(distinct.astype(np.int64), minlength=len(count))) / np.log1p(n)
     return np.stack([columns[name] for name in STATISTICS], axis=1)
 
 
@@ -83,7 +84,7 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.bias + (far[0] - far[1]) / 2, -500, 500)))
 
 
-def fit(labelled: DataFrame, shrinkage: float = 0.1) -> QualityModel:
+def fit(labelled: DataFrame, shrinkage: float = 0.3) -> QualityModel:
     """Fit on all rows of ``labelled``: columns ``stats`` and ``label`` (0 or 1; others are ignored).
 
     A class with fewer rows than statistics tells nothing about its shape:

@@ -38,15 +38,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts[1:] &= ~inside[:-1]
     first = bounds[:-1][bounds[:-1] < bounds[1:]]
     starts[first] = inside[first]
-    starts = np.flatnonzero(starts)
-    if not len(starts):
+    word = np.flatnonzero(starts[inside])  # where each word begins among the visible bytes
+    if not len(word):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-    at = np.flatnonzero(inside)
-    word = np.searchsorted(at, starts)  # where each word begins among the visible bytes
-    length = np.diff(np.append(word, len(at)))
-    place = np.arange(len(at)) - np.repeat(word, length)
-    hashes = np.add.reduceat(_BYTE[data[at]] * _powers(int(length.max()))[place], word)
-    return mixed(hashes), np.searchsorted(starts, bounds)
+    visible = data[inside]
+    length = np.diff(np.append(word, len(visible)))
+    place = np.arange(len(visible)) - np.repeat(word, length)
+    hashes = np.add.reduceat(_BYTE[visible] * _powers(int(length.max()))[place], word)
+    return mixed(hashes), np.searchsorted(np.flatnonzero(starts), bounds)
 
 
 def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:

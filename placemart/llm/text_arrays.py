@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Text bytes handled at once; bounds the memory of the arrays derived from them.
-SLICE_BYTES = 4 << 20
+#: Text bytes handled at once: the arrays derived from them stay small enough for
+#: the processor's caches.
+SLICE_BYTES = 256 << 10
 
 
 def utf8_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
