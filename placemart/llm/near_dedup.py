@@ -54,7 +54,7 @@ def band_keys(sketch: np.ndarray, rows: int) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, bands: int, rows: int, words: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit fingerprint of the shingle set, and its band keys."""
+    """doc_id, text_id, n_shingles, a 128-bit fingerprint of the shingle set, and its band keys."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,11 +66,13 @@ def profiles(docs: DataFrame, bands: int, rows: int, words: int) -> DataFrame:
                 keys = band_keys(sketches(shingles, np.append(bounds[full], bounds[-1]), bands * rows), rows)
                 ends = np.append(0, np.cumsum(np.where(size > 0, bands, 0))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(size.astype(np.int64)), *(pa.array(s.view(np.int64)) for s in sums),
+                    [part.column("doc_id"), part.column("text_id"), pa.array(size.astype(np.int64)),
+                     *(pa.array(s.view(np.int64)) for s in sums),
                      pa.ListArray.from_arrays(ends, keys.reshape(-1).view(np.int64))],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                    names=["doc_id", "text_id", "n_shingles", "set_a", "set_b", "bands"])
 
-    return docs.mapInArrow(profile, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+    return docs.withColumn("text_id", F.xxhash64("text")).mapInArrow(
+        profile, "doc_id long, text_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
 def similar_roots(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
@@ -135,7 +137,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5, bands: i
     """Group documents whose shingle sets are at least ``percent`` % similar.
 
     One row per input row: doc_id, n_shingles, component_id (the smallest id
-    that links reach) and kept (it is that id).  Words are lower-cased runs of
+    that links reach), kept (it is that id) and
+    text_id (a hash of the text).  Words are lower-cased runs of
     anything but ASCII white space; a document of fewer than ``words`` words is
     one shingle.  Null, empty and blank texts have none and stay alone, as do
     rows with a null id (component_id null, kept true).  Rows with equal sets
@@ -159,4 +162,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5, bands: i
     linked = profile.join(of_set, ["set_a", "set_b"], "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
     return linked.select("doc_id", "n_shingles", component.alias("component_id"),
-                         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+                         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"), "text_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, that with the smallest id."""
+    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options).where("not kept")
+    dropped = found.select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).distinct()
+    same = (docs[id_col].cast("long") == dropped["_id"]) & (F.xxhash64(docs[text_col]) == dropped["_text"])
+    return docs.join(dropped, same, "left_anti")

@@ -127,6 +127,18 @@ def score(stats: DataFrame, model: QualityModel) -> DataFrame:
     return stats.mapInArrow(apply, "doc_id long, score double")
 
 
+def drop_poor(docs: DataFrame, model: QualityModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``."""
+
+    @F.arrow_udf("double")
+    def score_text(texts: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([texts], names=["text"])
+        scores = [model.score(statistics(part.column("text"))) for part in slices(rows, "text")]
+        return pa.array(np.concatenate([np.empty(0), *scores]))
+
+    return docs.where(score_text(F.coalesce(text_col, F.lit(""))) >= least)
+
+
 def labelled_statistics(stats: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
     """Statistics of the labelled documents; labels without a document are left out."""
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).alias("label"))
