@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ class PieceTable:
     pieces: dict[str, tuple[int, float]]
     byte_ids: list[int]
 
-    @property
+    @cached_property
     def longest(self) -> int:
         return max(map(len, self.pieces), default=1)
 
