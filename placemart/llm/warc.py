@@ -104,8 +104,8 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
 def http_payload(block: bytes) -> bytes:
     """The body of an HTTP response, with chunked transfer framing undone."""
     head, _, body = block.partition(b"\r\n\r\n")
-    if b"transfer-encoding: chunked" not in head.lower():
-        return body
+    if not body or b"transfer-encoding: chunked" not in head.lower():
+        return body  # a revisit has headers only
     parts, at = [], 0
     while True:
         line = body.index(b"\r\n", at)
