@@ -1,8 +1,8 @@
 """Tolerant casts from raw text.
 
-Raw tables arrive as text.  Strict columns (sale price and date) use plain
-``cast`` so that, under ANSI mode, a bad value fails the job.  Everything else
-goes through ``try_cast`` and yields null on bad input.
+Raw tables arrive as text.  Strict columns (sale price and date) fail the job
+on a bad value, whatever the session's settings.  Everything else yields null
+on bad input.
 """
 
 from __future__ import annotations
@@ -17,13 +17,28 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Decimal numbers only: a plain cast also reads '12F', '0x1p3', 'NaN' and 'Infinity'.
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _number(text: Column, dtype: str) -> Column:
+    return F.when(text.rlike(NUMBER), text.try_cast(dtype))
+
+
 def to_double(col: Column | str) -> Column:
     """Number read from text (surrounding whitespace ignored), else null."""
-    return strip_whitespace(col).try_cast("double")
+    return _number(strip_whitespace(col), "double")
 
 
 def to_float(col: Column | str) -> Column:
-    return strip_whitespace(col).try_cast("float")
+    return _number(strip_whitespace(col), "float")
+
+
+def strict(col: str, dtype: str) -> Column:
+    """Cast that fails the job on text that does not read as ``dtype``; null stays null."""
+    value = F.col(col)
+    wrong = F.raise_error(F.concat(F.lit(f"{col} is no {dtype}: "), value)).cast(dtype)
+    return F.when(value.isNotNull(), F.coalesce(value.try_cast(dtype), wrong))
 
 
 def to_whole(col: Column | str, dtype: str = "smallint") -> Column:
@@ -47,7 +62,7 @@ def month_start(col: Column | str) -> Column:
 
 def money(col: Column | str) -> Column:
     """Positive amount from text such as ``'£32,100'``; zero, negative or bad text gives null."""
-    v = strip_whitespace(F.regexp_replace(_c(col), "[,£]", "")).try_cast("double")
+    v = to_double(F.regexp_replace(_c(col), "[,£]", ""))
     return F.when(v > 0, v)
 
 

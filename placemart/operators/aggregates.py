@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from placemart.functions.text import safe_column_name
 
-# Upper bound on the number of category columns a wide table may get; the
-# distinct list is brought to the driver, so it must stay short.
-MAX_WIDE_COLUMNS = 1000
-
 
 def modal(col: str) -> Column:
     """Most frequent non-null value of the group, ties to the smallest value.
@@ -25,13 +21,10 @@ def modal(col: str) -> Column:
 def category_columns(df: DataFrame, col: str) -> list[tuple[int, str, str]]:
     """Sorted distinct non-null values of ``col`` with their safe column names.
 
-    Fails when two values give the same column name, or when the list is
-    implausibly long for a wide table.
+    Fails when two values give the same column name.  The list becomes column
+    names of a table, so the driver holds it in any case.
     """
-    values = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct()
-              .orderBy(col).limit(MAX_WIDE_COLUMNS + 1).collect()]
-    if len(values) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} distinct values of {col}; not a category column")
+    values = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).collect()]
     names: dict[str, str] = {}
     out = []
     for i, v in enumerate(values, start=1):

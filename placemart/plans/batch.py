@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placemart.plans import crime, income, reports
 from placemart.plans.workspace import Workspace
-from placemart.session import new_scratch_folder
 from placemart.sources.sinks import write_mart, write_report, write_stage
 from placemart.sources.tables import preflight
 
@@ -55,7 +54,6 @@ STEPS: list[Step] = [
          lambda ws: reports.price_income_summary(ws.transactions_mart, ws.staged_income, ws.price_income_mart),
          report=True),
 ]
-STEP_NAMES = [s.name for s in STEPS]
 
 RESULT_SCHEMA = "step_no int, step string, status string, n_rows bigint, seconds double, output string, message string"
 
@@ -78,21 +76,22 @@ def _load(spark: SparkSession, step: Step, path: str) -> DataFrame:
 
 
 def run_batch(spark: SparkSession, source_root: str, run_root: str, start_at: str | None = None,
-              fail_at: str | None = None) -> DataFrame:
+              steps: list[Step] | None = None) -> DataFrame:
     """Run the steps in order into ``run_root``; returns one status row per step.
 
     ``start_at`` skips the steps before it and reads their stored tables from
-    ``run_root``.  ``fail_at`` makes the named step fail, for checking that a
-    run stops there and can be resumed.
+    ``run_root``.  ``steps`` replaces the usual steps.
     """
-    if start_at is not None and start_at not in STEP_NAMES:
-        raise ValueError(f"unknown step {start_at!r}; steps are {', '.join(STEP_NAMES)}")
+    steps = steps or STEPS
+    names = [s.name for s in steps]
+    if start_at is not None and start_at not in names:
+        raise ValueError(f"unknown step {start_at!r}; steps are {', '.join(names)}")
     preflight(spark, source_root)
     ws = Workspace(spark, source_root)
-    first = STEP_NAMES.index(start_at) if start_at else 0
+    first = names.index(start_at) if start_at else 0
     results = []
     failed = False
-    for i, step in enumerate(STEPS):
+    for i, step in enumerate(steps):
         path = f"{run_root}/{i + 1:02d}_{step.name}"
         if i < first:
             ws.__dict__[step.name] = _load(spark, step, path)
@@ -103,8 +102,6 @@ def run_batch(spark: SparkSession, source_root: str, run_root: str, start_at: st
             continue
         t0 = time.time()
         try:
-            if step.name == fail_at:
-                raise RuntimeError(f"step {step.name} was asked to fail")
             stored = _store(spark, step, step.build(ws), path)
             ws.__dict__[step.name] = stored
             n = stored.count()
@@ -112,14 +109,5 @@ def run_batch(spark: SparkSession, source_root: str, run_root: str, start_at: st
         except Exception as exc:  # the run stops at the first failure and reports it
             failed = True
             results.append((i + 1, step.name, "failed", None, round(time.time() - t0, 3), path,
-                            f"{type(exc).__name__}: {exc}"[:500]))
+                            f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(results, RESULT_SCHEMA)
-
-
-def run_batch_job(spark: SparkSession, root: str) -> DataFrame:
-    """Full run into a fresh run folder: stop at a failing step, then resume from it."""
-    run_root = new_scratch_folder(spark, "batch-run")
-    stopped = run_batch(spark, root, run_root, fail_at="links")
-    resumed = run_batch(spark, root, run_root, start_at="links")
-    return stopped.withColumnRenamed("status", "first_status").select("step_no", "step", "first_status").join(
-        resumed, ["step_no", "step"]).orderBy("step_no")

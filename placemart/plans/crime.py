@@ -27,16 +27,6 @@ def crime_cells(staged: DataFrame) -> DataFrame:
     return incidents_with_cells(staged).where(F.col("cell_r9").isNotNull())
 
 
-def cell_drop_counts(staged: DataFrame) -> DataFrame:
-    """Rows in, rows kept and rows dropped for lack of a cell, in one pass."""
-    cells = incidents_with_cells(staged)
-    return cells.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col("cell_r9").isNotNull()).alias("rows_kept"),
-        F.count_if(F.col("cell_r9").isNull()).alias("rows_dropped"),
-    )
-
-
 def crime_mart_long(cells: DataFrame) -> DataFrame:
     """Count per cell set, year, month and type with the modal force and small area."""
     return (cells.withColumnRenamed("month", "month_date")

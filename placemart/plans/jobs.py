@@ -8,7 +8,9 @@ back, so the result a caller sees is what was stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placemart.operators import linkage
@@ -19,12 +21,25 @@ from placemart.sources.sinks import read_mart, write_mart, write_report, write_s
 from placemart.sources.tables import preflight
 
 
+log = logging.getLogger(__name__)
+
+
 def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = new_scratch_folder(spark, label)
     write_stage(df, path)
     return spark.read.parquet(path).select(*df.columns)
 
 
+def _stored_kept(spark: SparkSession, df: DataFrame, keep: Column, label: str) -> DataFrame:
+    """Store the rows that satisfy ``keep``; log how many were read, kept and dropped on the way."""
+    seen = Observation(label)
+    counted = df.observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(keep).alias("kept"))
+    stored = _stored(spark, counted.where(keep), label)
+    log.info("%s: %d rows read, %d kept, %d dropped", label, seen.get["read"], seen.get["kept"],
+             seen.get["read"] - seen.get["kept"])
+    return stored
+
+
 def _stored_mart(spark: SparkSession, df: DataFrame, label: str, partition_by: str, sort_by=()) -> DataFrame:
     path = new_scratch_folder(spark, label)
     write_mart(df, path, partition_by, sort_by)
@@ -51,12 +66,8 @@ def staged_postcodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_crime(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, Workspace(spark, root).staged_crime, "staged-crime")
-
-
-def crime_intake(spark: SparkSession, root: str) -> DataFrame:
-    """Rows read and kept by incident staging."""
-    return staging.crime_intake_counts(Workspace(spark, root).src.crime_reports)
+    return _stored_kept(spark, staging.typed_crime(Workspace(spark, root).src.crime_reports), staging.located(),
+                        "staged-crime")
 
 
 def staged_crime_selected(spark: SparkSession, root: str,
@@ -65,7 +76,10 @@ def staged_crime_selected(spark: SparkSession, root: str,
 
 
 def staged_income(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, Workspace(spark, root).staged_income, "staged-income")
+    ws = Workspace(spark, root)
+    for r in income.release_plausibility(ws.survey_records).where(~F.col("plausible")).collect():  # a row per release
+        log.warning("release %r: middle income %s is implausible", r["release"], r["sample_income"])
+    return _stored(spark, ws.staged_income, "staged-income")
 
 
 def key_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +111,7 @@ def fuzzy_candidates(spark: SparkSession, root: str, threshold: float = linkage.
 
 
 def sale_certificate_links(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, Workspace(spark, root).links, "links")
+    return Workspace(spark, root).links
 
 
 def unmatched_postcodes(spark: SparkSession, root: str) -> DataFrame:
@@ -127,14 +141,11 @@ def transactions_mart_read_back(spark: SparkSession, root: str) -> DataFrame:
                        "rgn", "cell_r9")
 
 
-def match_report(spark: SparkSession, root: str) -> DataFrame:
+def match_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the match report to ``path`` as one JSON object with null fields kept, and read it back."""
     ws = Workspace(spark, root)
-    return reports.match_report(ws.transactions_mart, ws.crime_long)
-
-
-def write_match_report(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write the match report as one JSON object with null fields kept."""
-    report = match_report(spark, root)
+    report = reports.match_report(ws.transactions_mart, ws.crime_long)
+    path = path or new_scratch_folder(spark, "match-report")
     write_report(report, path)
     return spark.read.schema(report.schema).json(path)
 
@@ -221,12 +232,8 @@ def sale_crime_context(spark: SparkSession, root: str) -> DataFrame:
 
 # incidents
 def crime_cells(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).crime_cells
-
-
-def crime_cell_drops(spark: SparkSession, root: str) -> DataFrame:
-    """Rows in, kept and dropped for lack of a cell."""
-    return crime.cell_drop_counts(Workspace(spark, root).staged_crime)
+    cells = crime.incidents_with_cells(Workspace(spark, root).staged_crime)
+    return _stored_kept(spark, cells, F.col("cell_r9").isNotNull(), "crime-cells")
 
 
 def crime_mart_long(spark: SparkSession, root: str) -> DataFrame:

@@ -45,8 +45,8 @@ def pair_statistics(pairs: DataFrame, postcodes: DataFrame) -> DataFrame:
 def solve_index(stats: pd.DataFrame) -> pd.DataFrame:
     """Least-squares log index of one region from its pair statistics.
 
-    Only years connected to the first year through pairs get a value; other
-    years cannot be compared with it and are left out.
+    Only years connected to the first year through pairs can be compared with
+    it; the others get a null index and keep their pair count.
     """
     rgn = stats["rgn"].iloc[0]
     years = sorted(set(stats["year_from"]) | set(stats["year_to"]))
@@ -65,30 +65,31 @@ def solve_index(stats: pd.DataFrame) -> pd.DataFrame:
     idx = {old: new for new, old in enumerate(keep)}
     xtx = np.zeros((len(keep), len(keep)))
     xty = np.zeros(len(keep))
-    n_pairs = np.zeros(len(keep), dtype=np.int64)
+    pairs_of = np.zeros(k, dtype=np.int64)
     for a, b, n, s in zip(stats["year_from"], stats["year_to"], stats["n"], stats["sum_change"]):
-        i, j = pos[a], pos[b]
-        if i not in idx:
+        pairs_of[pos[a]] += n
+        pairs_of[pos[b]] += n
+        if pos[a] not in idx:
             continue
-        i, j = idx[i], idx[j]
+        i, j = idx[pos[a]], idx[pos[b]]
         xtx[i, i] += n
         xtx[j, j] += n
         xtx[i, j] -= n
         xtx[j, i] -= n
         xty[i] -= s
         xty[j] += s
-        n_pairs[i] += n
-        n_pairs[j] += n
-    log_index = np.zeros(len(keep))
+    solved = np.zeros(len(keep))
     if len(keep) > 1:
         # The first year is the base: drop its row and column, solve for the rest.
-        log_index[1:] = np.linalg.solve(xtx[1:, 1:], xty[1:])
+        solved[1:] = np.linalg.solve(xtx[1:, 1:], xty[1:])
+    log_index = pd.Series(pd.NA, index=range(k), dtype="Float64")
+    log_index[keep] = solved
     return pd.DataFrame({
         "rgn": rgn,
-        "year": [int(years[i]) for i in keep],
-        "n_pairs": n_pairs,
+        "year": [int(y) for y in years],
+        "n_pairs": pairs_of,
         "log_index": log_index,
-        "price_index": 100.0 * np.exp(log_index),
+        "price_index": pd.Series([pd.NA if pd.isna(v) else 100.0 * np.exp(v) for v in log_index], dtype="Float64"),
     })
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemart.functions.casts import iso_date, month_start, to_double, to_float, to_whole
+from placemart.functions.casts import iso_date, month_start, strict, to_double, to_float, to_whole
 from placemart.functions.text import (address_key, blank_to_null, clean_text, normalise_postcode,
                                       strip_spaces)
 from placemart.operators.dedup import latest_per_key
@@ -55,16 +55,16 @@ STAGED_CRIME_COLUMNS = ["crime_id", "month", "year", "force", "longitude", "lati
 def stage_sales(raw: DataFrame) -> DataFrame:
     """Standard-category, not-deleted sales, typed and cleaned, with an address key.
 
-    Price and date use strict casts: under ANSI mode a bad value fails the job.
+    A price or date that does not read as one fails the job.
     A null record status is dropped like a delete; copies and change rows stay.
     """
     kept = raw.where((F.col("sale_category") == "A") & (F.col("record_status") != "D"))
     saon = blank_to_null(clean_text("saon"))
     paon, street = clean_text("paon"), clean_text("street")
-    date = F.col("transfer_date").cast("date")
+    date = strict("transfer_date", "date")
     return kept.select(
         F.col("transaction_id"),
-        F.col("price").cast("int").alias("price"),
+        strict("price", "int").alias("price"),
         date.alias("transfer_date"),
         F.year(date).alias("transfer_year"),
         F.month(date).alias("transfer_month"),
@@ -157,17 +157,15 @@ def typed_crime(raw: DataFrame) -> DataFrame:
     )
 
 
+def located() -> Column:
+    """Both coordinates of a typed incident read as numbers."""
+    return F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+
+
 def stage_crime(raw: DataFrame, types: list[str] | None = None) -> DataFrame:
     """Incidents whose two coordinates both read as numbers; optionally only the
     listed (trimmed, exact) incident types.  An empty list keeps no rows."""
-    staged = typed_crime(raw).where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    staged = typed_crime(raw).where(located())
     if types is not None:
         staged = staged.where(F.col("crime_type").isin(list(types)) if types else F.lit(False))
     return staged
-
-
-def crime_intake_counts(raw: DataFrame) -> DataFrame:
-    """Rows read and kept by crime staging, in one pass."""
-    lon, lat = to_double("longitude"), to_double("latitude")
-    return raw.agg(F.count(F.lit(1)).alias("rows_read"),
-                   F.count_if(lon.isNotNull() & lat.isNotNull()).alias("rows_kept"))

@@ -86,7 +86,8 @@ class Workspace:
 
     @cached_property
     def transactions_mart(self) -> DataFrame:
-        return materialise(transactions.transactions_mart(self.enriched_sales))
+        """Not stored here: a report computes only the columns it reads, from the stored links."""
+        return transactions.transactions_mart(self.enriched_sales)
 
     @cached_property
     def postcode_cells(self) -> DataFrame:
@@ -122,11 +123,11 @@ class Workspace:
 
     @cached_property
     def price_income_regional(self) -> DataFrame:
-        return price_income.regional(self.sales_with_income)
+        return materialise(price_income.regional(self.sales_with_income))  # a row per region and year
 
     @cached_property
     def price_income_national(self) -> DataFrame:
-        return price_income.national(self.sales_with_income)
+        return materialise(price_income.national(self.sales_with_income))
 
     @cached_property
     def income_line_fit(self) -> DataFrame:

@@ -77,11 +77,12 @@ def new_scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet to the shared scratch folder and read it back.
 
-    Used for tables that later plans read several times (the link table, the
-    transaction mart): they are stored, not recomputed, and a lost executor
+    Used for tables that later plans read several times, such as the link
+    table: later plans read only the columns they need, and a lost executor
     re-reads stored files instead of replaying the whole linkage.
     """
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ROW_GROUP_ROWS = 500_000
 MAX_RECORDS_PER_FILE = 2_000_000
@@ -45,15 +42,3 @@ def write_report(df: DataFrame, path: str) -> None:
     """One-row report as a single JSON object, null fields kept."""
     (df.coalesce(1).write.mode("overwrite")
      .option("ignoreNullFields", "false").json(path))
-
-
-def report_dict(df: DataFrame) -> dict:
-    """The single row of a report as a plain dict (for logging)."""
-    rows = df.limit(2).collect()
-    if len(rows) != 1:
-        raise ValueError("a report has exactly one row")
-    return json.loads(json.dumps(rows[0].asDict(), default=str))
-
-
-def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).json(path).select(*[F.col(c.split()[0]) for c in schema.split(",")])

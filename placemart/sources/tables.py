@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from placemart.sources.csv import read_csv_union_by_name, read_headerless_csv
+
 # Columns each job reads from the raw tables.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "price_paid": (
@@ -49,7 +51,11 @@ def require_columns(df: DataFrame, columns, table: str = "table") -> DataFrame:
 
 @dataclass
 class SourceTables:
-    """Raw Parquet tables ``<root>/<name>.parquet``, read lazily and once per object."""
+    """Raw tables of one folder, read lazily and once per object.
+
+    A table is ``<root>/<name>.parquet`` or, as delivered, a folder ``<name>.csv``
+    of text files: header-less for sales, with a header line in each for others.
+    """
 
     spark: SparkSession
     root: str
@@ -62,11 +68,19 @@ class SourceTables:
         if name not in self._cache:
             try:
                 df = self.spark.read.parquet(self.path(name))
-            except AnalysisException as exc:
-                raise MissingInputError(f"input table {name} not found at {self.path(name)}") from exc
+            except AnalysisException as missing:
+                try:
+                    df = self._delivered(name, f"{self.root.rstrip('/')}/{name}.csv")
+                except AnalysisException:
+                    raise MissingInputError(f"input table {name} not found at {self.path(name)}") from missing
             self._cache[name] = df
         return self._cache[name]
 
+    def _delivered(self, name: str, folder: str) -> DataFrame:
+        if name == "price_paid":
+            return read_headerless_csv(self.spark, folder, REQUIRED_COLUMNS[name])
+        return read_csv_union_by_name(self.spark, folder)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in REQUIRED_COLUMNS:
             return self.table(name)
