@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placemart.llm.storage import stored
 from placemart.llm.text_arrays import slices
 
 SPACE = "▁"  # stands for a space in pieces
@@ -114,10 +115,16 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
 
 
 def frequent_words(docs: DataFrame, most: int, longest: int = 40, text_col: str = "text") -> DataFrame:
-    """The ``most`` most frequent words of all texts, each with the mark of the space before it."""
+    """At most ``most`` of the most frequent words of all texts, each with the mark of the space before it.
+
+    All words above one frequency are taken: the lowest power of two that few enough words reach."""
     words = docs.select(F.explode(F.split(text_col, " ")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    words = words.where((F.length("word") < longest) & ~F.contains("word", F.lit(SPACE)))
-    return words.orderBy(F.desc("n"), "word").limit(most).select(F.concat(F.lit(SPACE), "word").alias("word"))
+    words = stored(words.where((F.length("word") < longest) & ~F.contains("word", F.lit(SPACE))), "words")
+    level = F.floor(F.log2("n")).cast("int")
+    sizes = {r["level"]: r["words"] for r in  # at most 63 rows
+             words.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).collect()}
+    least = next(k for k in range(64) if sum(n for at, n in sizes.items() if at >= k) <= most)
+    return words.where(level >= least).select(F.concat(F.lit(SPACE), "word").alias("word"))
 
 
 def encode(docs: DataFrame, table: PieceTable, dictionary: int = 100_000, id_col: str = "doc_id",
