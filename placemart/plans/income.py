@@ -112,6 +112,17 @@ def remapped_areas(records: DataFrame, lookup: DataFrame) -> DataFrame:
             .dropDuplicates(["release", "old_code"]))
 
 
+def revision_changes(records: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Areas whose highest income differs between first and revised releases of one financial year."""
+    revised = F.lower("release").contains("revised")
+    both = (remap_codes(records, lookup).groupBy("msoa_code", F.col("financial_year").cast("int").alias("financial_year"))
+            .agg(F.max(F.when(~revised, F.col("income"))).alias("first_income"),
+                 F.max(F.when(revised, F.col("income"))).alias("revised_income"))
+            .where("first_income <> revised_income"))
+    change = F.col("revised_income") - F.col("first_income")
+    return both.select("*", change.alias("change"), (F.lit(100.0) * change / F.col("first_income")).alias("pct_change"))
+
+
 def area_dimension(postcodes: DataFrame) -> DataFrame:
     """Smallest authority and region code per middle-layer area of the postcode directory."""
     return (postcodes.where(F.col("msoa21").isNotNull())

@@ -230,6 +230,11 @@ def sale_crime_context(spark: SparkSession, root: str) -> DataFrame:
     return reports.sale_crime_context(ws.transactions_mart, ws.crime_long)
 
 
+def crime_rate_near_sales(spark: SparkSession, root: str) -> DataFrame:
+    ws = Workspace(spark, root)
+    return reports.crime_rate_near_sales(ws.transactions_mart, ws.crime_long)
+
+
 # incidents
 def crime_cells(spark: SparkSession, root: str) -> DataFrame:
     cells = crime.incidents_with_cells(Workspace(spark, root).staged_crime)
@@ -289,6 +294,11 @@ def income_release_plausibility(spark: SparkSession, root: str) -> DataFrame:
     return income.release_plausibility(Workspace(spark, root).survey_records)
 
 
+def income_revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    ws = Workspace(spark, root)
+    return income.revision_changes(ws.survey_records, ws.src.msoa_lookup)
+
+
 def income_summary(spark: SparkSession, root: str) -> DataFrame:
     return income.income_summary(Workspace(spark, root).staged_income)
 

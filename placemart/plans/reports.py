@@ -167,6 +167,20 @@ def sales_by_cell_year(mart: DataFrame) -> DataFrame:
                  F.min("price").alias("min_price"), F.max("price").alias("max_price")))
 
 
+def crime_rate_near_sales(mart: DataFrame, crime_long: DataFrame) -> DataFrame:
+    """Incidents per 1,000 sales per resolution-7 cell and year, for years with incident data.
+
+    Each side is totalled before they meet; cells without sales give no row."""
+    sales = (mart.where(F.col("cell_r7").isNotNull()).groupBy("cell_r7", F.col("transfer_year").alias("year"))
+             .agg(F.count(F.lit(1)).alias("n_sales")))
+    incidents = crime_long.where(F.col("year").isNotNull()).groupBy("cell_r7", "year").agg(F.sum("crime_count").alias("n"))
+    covered = sales.join(incidents.select("year").distinct(), "year", "left_semi")
+    n = F.coalesce("n", F.lit(0)).cast("bigint")
+    return covered.join(incidents, ["cell_r7", "year"], "left").select(
+        "cell_r7", "year", "n_sales", n.alias("n_incidents"),
+        (F.lit(1000.0) * n / F.col("n_sales")).alias("incidents_per_1000_sales"))
+
+
 def median_price_by_cell_approx(mart: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median per fine cell and year: rank error at most n / accuracy."""
     return (mart.where(F.col("cell_r9").isNotNull()).groupBy("cell_r9", "transfer_year")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placemart.functions.casts import money, strict, to_double, to_whole
 from placemart.operators.aggregates import category_columns, wide_counts
-from placemart.plans import jobs, price_income, price_index
+from placemart.plans import income, jobs, price_income, price_index, reports
 from placemart.sources.csv import read_csv_union_by_name, read_headerless_csv, write_csv
 from placemart.sources.sinks import write_mart, write_report
 from placemart.sources.tables import SourceTables
@@ -117,3 +117,19 @@ def test_projected_income_stays_near_the_last_known(spark):
     prices = spark.createDataFrame([(2024, "R", 300_000.0, 200_000.0, 9)],
                                    "year int, rgn string, median_price double, ftb_proxy_price double, n_transactions long")
     assert abs(price_income.projected(fit, prices).first()["median_income"] - 46_000) < 1e-6
+
+
+def test_incidents_per_thousand_sales(spark):
+    mart = spark.createDataFrame([("a", 2020), ("a", 2020), ("b", 2020), (None, 2020), ("a", 2018)], "cell_r7 string, transfer_year int")
+    crime = spark.createDataFrame([("a", 2020, 3), ("a", 2020, 4), ("c", 2020, 9), ("a", None, 5)], "cell_r7 string, year int, crime_count long")
+    rows = sorted(map(tuple, reports.crime_rate_near_sales(mart, crime).collect()))
+    assert rows == [("a", 2020, 2, 7, 3500.0), ("b", 2020, 1, 0, 0.0)]
+
+
+def test_income_revisions(spark):
+    records = spark.createDataFrame([
+        ("Year ending 2018", "old1", 2017, 20000.0), ("Year ending 2018 (Revised)", "new1", 2017, 25000.0),
+        ("Year ending 2018", "same", 2017, 100.0), ("Year ending 2018 (Revised)", "same", 2017, 100.0),
+        ("Year ending 2018", "once", 2017, 100.0)], "release string, area_code string, financial_year int, income double")
+    lookup = spark.createDataFrame([("old1", "new1")], "msoa11cd string, msoa21cd string")
+    assert list(map(tuple, income.revision_changes(records, lookup).collect())) == [("new1", 2017, 20000.0, 25000.0, 5000.0, 25.0)]
