@@ -47,22 +47,38 @@ class PieceTable:
     def fallback(self, text: str) -> list[int]:
         return [self.byte_ids[b] for b in text.encode()]
 
+    @cached_property
+    def tree(self) -> dict[str, list]:
+        """Pieces by their characters: each leads to what may follow, and the id (-1: none) and score of the piece that ends there."""
+        root: dict[str, list] = {}
+        for piece, found in self.pieces.items():
+            node = [root]
+            for char in piece:
+                node = node[0].setdefault(char, [{}, -1, 0.0])
+            node[1:] = found
+        return root
+
     def best_path(self, word: str) -> list[int]:
         """Ids of the best path; of equal scores the one whose last piece is longest."""
-        best = [(0.0, 0, -1)]
-        for end in range(1, len(word) + 1):
-            found = (best[end - 1][0] + UNKNOWN, end - 1, -1)
-            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
-                piece = self.pieces.get(word[start:end])
-                if piece and (score := best[start][0] + piece[1]) >= found[0]:
-                    found = (score, start, piece[0])
-            best.append(found)
-        path, end = [], len(word)
+        tree, longest, size = self.tree, self.longest, len(word)
+        score, back, ids = [0.0] + [float("-inf")] * size, [0] * (size + 1), [-1] * (size + 1)
+        for start in range(size):
+            so_far, following = score[start], tree
+            for end, char in enumerate(word[start:start + longest], start + 1):
+                node = following.get(char)
+                if node is None:
+                    break
+                following, piece, own = node
+                if piece >= 0 and so_far + own > score[end]:
+                    score[end], back[end], ids[end] = so_far + own, start, piece
+            if so_far + UNKNOWN > score[start + 1]:
+                score[start + 1], back[start + 1], ids[start + 1] = so_far + UNKNOWN, start, -1
+        path, end = [], size
         while end:
-            _, start, piece = best[end]
-            path.append([piece] if piece >= 0 else self.fallback(word[start:end]))
+            start = back[end]
+            path += [ids[end]] if ids[end] >= 0 else self.fallback(word[start:end])[::-1]
             end = start
-        return [i for ids in reversed(path) for i in ids]
+        return path[::-1]
 
 
 def read_pieces(path: str | None = None) -> PieceTable:
