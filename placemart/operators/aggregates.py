@@ -3,6 +3,8 @@ top-k with shares, and exact or approximate medians."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,3 +59,24 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 def median(col: str | Column) -> Column:
     """Exact median, interpolating between the two middle values."""
     return F.percentile(col, 0.5)
+
+
+def spread_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact median of ``value`` per group, with the group's size ``n``, without gathering a group.
+
+    For values that are nearly all different.  They are counted by their whole
+    part first; only those that share it with the middle ones are ranked.
+    """
+    whole = F.floor(value).alias("_whole")
+    sizes = rows.where(F.col(value).isNotNull()).groupBy(*keys, whole).agg(F.count(F.lit(1)).alias("_rows"))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_rows").over(group.orderBy("_whole"))
+    low, high = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)  # ranks from 0
+    middle = (sizes.withColumns({"n": F.sum("_rows").over(group), "_before": upto - F.col("_rows")})
+              .where((F.col("_before") + F.col("_rows") > low) & (F.col("_before") <= high))
+              .select(*[F.col(k).alias(f"_{k}") for k in keys], "_whole", "n", "_before"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    near = rows.join(middle, reduce(Column.__and__, same, F.floor(value) == F.col("_whole")))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(*keys, "_whole").orderBy(value)) - 1
+    return (near.withColumn("_place", place).where(F.col("_place").between(low, high))
+            .groupBy(*keys).agg(F.max("n").alias("n"), F.avg(value).alias("median")))

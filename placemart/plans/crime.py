@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placemart.functions.casts import month_start, to_double
+from placemart.functions.casts import month_start, safe_ratio, to_double
 from placemart.functions.grid import cell_columns
 from placemart.functions.text import strip_spaces
 from placemart.operators.aggregates import category_columns, modal, top_k_per_group, wide_counts
@@ -107,3 +107,17 @@ def crime_by_small_area_month(staged: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"),
                  F.countDistinct("crime_type").alias("n_types"),
                  F.count_if(F.col("crime_id").isNull()).alias("n_without_id")))
+
+
+def delivery_coverage(staged: DataFrame) -> DataFrame:
+    """Date range, missing months and cell coverage per force, and for all of them (force null)."""
+    monthly = incidents_with_cells(staged).groupBy("force", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.count("cell_r7").alias("cells"))
+    first, last = F.min("month"), F.max("month")
+    span = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first) + 1
+    n, cells = F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("cells"), F.lit(0))
+    columns = [n.alias("n_incidents"), cells.alias("n_with_cell"), safe_ratio(F.lit(100.0) * cells, n).alias("pct_with_cell"),
+               first.alias("first_month"), last.alias("last_month"),
+               (span - F.countDistinct("month")).alias("n_missing_months")]
+    total = monthly.groupBy().agg(*columns).withColumn("force", F.lit(None).cast("string"))
+    return monthly.groupBy("force").agg(*columns).unionByName(total)

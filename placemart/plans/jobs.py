@@ -9,12 +9,14 @@ back, so the result a caller sees is what was stored.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placemart.operators import linkage
-from placemart.plans import crime, income, price_income, price_index, reports, staging
+from placemart.plans import (corrections, crime, income, price_income, price_index, property_numbers, reports, staging,
+                             transactions)
 from placemart.plans.workspace import Workspace
 from placemart.session import new_scratch_folder
 from placemart.sources.sinks import read_mart, write_mart, write_report, write_stage
@@ -82,6 +84,17 @@ def staged_income(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, ws.staged_income, "staged-income")
 
 
+def sales_after_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction once with its valid values; all rows of contradictory ones go to a table of their own."""
+    raw = Workspace(spark, root).src.price_paid
+    corrected = _stored(spark, corrections.sales_after_corrections(raw), "corrected-sales")
+    conflicts = corrected.where("state = 'conflict'").select("transaction_id")
+    quarantine = new_scratch_folder(spark, "conflicting-sales")
+    write_stage(raw.join(conflicts, "transaction_id", "left_semi"), quarantine)
+    log.info("rows of conflicting transactions are set aside in %s", quarantine)
+    return corrected
+
+
 def key_quality(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
     return reports.key_quality(ws.staged_sales, ws.staged_certificates)
@@ -114,6 +127,26 @@ def sale_certificate_links(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).links
 
 
+def number_first_links(spark: SparkSession, root: str) -> DataFrame:
+    """The match cascade with known property numbers tried before addresses."""
+    ws = Workspace(spark, root)
+    links = _stored(spark, property_numbers.number_first_links(ws.links, ws.staged_certificates,
+                                                               ws.src.table("sale_uprns")), "number-first-links")
+    for r in links.groupBy("match_type").count().collect():  # at most four rows
+        log.info("%s links: %d", r["match_type"], r["count"])
+    return links
+
+
+def address_link_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    ws = Workspace(spark, root)
+    return property_numbers.address_link_accuracy(ws.links, ws.staged_certificates, ws.src.table("sale_uprns"))
+
+
+def sale_energy_details(spark: SparkSession, root: str) -> DataFrame:
+    ws = Workspace(spark, root)
+    return transactions.sale_energy_details(ws.links, ws.staged_certificates)
+
+
 def unmatched_postcodes(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
     return reports.unmatched_postcodes(ws.links, ws.sale_keys)
@@ -124,9 +157,13 @@ def enriched_sales(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).enriched_sales
 
 
-def transactions_mart(spark: SparkSession, root: str) -> DataFrame:
+def transactions_mart(spark: SparkSession, root: str, certificate_columns: Sequence[str] = ()) -> DataFrame:
+    """The transaction mart, with further certificate columns (``transactions.ENERGY_DETAILS``) on request."""
     ws = Workspace(spark, root)
-    return _stored_mart(spark, ws.transactions_mart, "transactions-mart", "transfer_year", ["transaction_id"])
+    enriched = transactions.enrich_sales(ws.staged_sales, ws.links, ws.staged_certificates, ws.staged_postcodes,
+                                         certificate_columns)
+    return _stored_mart(spark, transactions.transactions_mart(enriched), "transactions-mart", "transfer_year",
+                        ["transaction_id"])
 
 
 def transactions_mart_read_back(spark: SparkSession, root: str) -> DataFrame:
@@ -241,6 +278,15 @@ def crime_cells(spark: SparkSession, root: str) -> DataFrame:
     return _stored_kept(spark, cells, F.col("cell_r9").isNotNull(), "crime-cells")
 
 
+def incident_delivery_coverage(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Months and cells covered per force; the total goes to ``path`` as one JSON object with null fields kept."""
+    coverage = _stored(spark, crime.delivery_coverage(Workspace(spark, root).staged_crime), "incident-coverage")
+    path = path or new_scratch_folder(spark, "incident-coverage-total")
+    write_report(coverage.where("force is null"), path)
+    log.info("total incident coverage is written to %s", path)
+    return coverage
+
+
 def crime_mart_long(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
     return _stored_mart(spark, ws.crime_long, "crime-mart-long", "year", ["month_date", "cell_r7"])

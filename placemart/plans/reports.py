@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from placemart.functions.casts import iso_date, pct, safe_ratio
 from placemart.functions.grid import parent_cell
 from placemart.functions.text import strip_spaces
+from placemart.operators.aggregates import spread_median
 from placemart.operators.dedup import keep_first
 
 LINKED = ("exact", "fuzzy")
@@ -195,8 +196,8 @@ def _linked(enriched: DataFrame) -> DataFrame:
 def price_per_floor_area(enriched: DataFrame) -> DataFrame:
     rows = _linked(enriched).where((F.col("price") > MIN_PRICE) & (F.col("total_floor_area") > 0))
     per_m2 = F.col("price").cast("double") / F.col("total_floor_area").cast("double")
-    return (rows.groupBy("rgn", "transfer_year")
-            .agg(F.count(F.lit(1)).alias("n"), F.percentile(per_m2, 0.5).alias("median_price_per_m2")))
+    priced = rows.select("rgn", "transfer_year", per_m2.alias("per_m2"))
+    return spread_median(priced, ["rgn", "transfer_year"], "per_m2").withColumnRenamed("median", "median_price_per_m2")
 
 
 def new_build_premium(enriched: DataFrame) -> DataFrame:

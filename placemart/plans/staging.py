@@ -23,7 +23,6 @@ STAGED_SALES_COLUMNS = [
     "county", "sale_category", "addr_key",
 ]
 
-_CERT_TEXT = ["posttown", "current_energy_rating", "potential_energy_rating"]
 _CERT_SMALLINT = [
     "current_energy_efficiency", "potential_energy_efficiency", "environment_impact_current",
     "number_habitable_rooms", "number_heated_rooms", "extension_count", "flat_storey_count",
@@ -34,16 +33,22 @@ _CERT_FLOAT = [
     "energy_consumption_current", "heating_cost_current", "lighting_cost_current",
     "hot_water_cost_current",
 ]
-_CERT_TRAILING_TEXT = [
-    "property_type", "built_form", "transaction_type", "mains_gas_flag", "floor_level",
-    "flat_top_storey", "main_fuel", "walls_description", "roof_description",
+_CERT_TEXT = [
+    "posttown", "current_energy_rating", "potential_energy_rating", "property_type", "built_form", "transaction_type",
+    "mains_gas_flag", "floor_level", "flat_top_storey", "main_fuel", "walls_description",
+    "roof_description", "mainheat_description", "tenure", "construction_age_band",
+]
+STAGED_CERT_COLUMNS = [
+    "lmk_key", "address1", "address2", "address3", "postcode", "addr_key", "uprn", "posttown",
+    "inspection_date", "lodgement_date", "current_energy_rating", "potential_energy_rating",
+    "current_energy_efficiency", "potential_energy_efficiency", "environment_impact_current",
+    "number_habitable_rooms", "number_heated_rooms", "extension_count", "flat_storey_count",
+    "report_type", "total_floor_area", "co2_emissions_current", "co2_emiss_curr_per_floor_area",
+    "energy_consumption_current", "heating_cost_current", "lighting_cost_current",
+    "hot_water_cost_current", "property_type", "built_form", "transaction_type", "mains_gas_flag",
+    "floor_level", "flat_top_storey", "main_fuel", "walls_description", "roof_description",
     "mainheat_description", "tenure", "construction_age_band",
 ]
-STAGED_CERT_COLUMNS = (
-    ["lmk_key", "address1", "address2", "address3", "postcode", "addr_key", "uprn"]
-    + _CERT_TEXT[:1] + ["inspection_date", "lodgement_date"] + _CERT_TEXT[1:]
-    + _CERT_SMALLINT + _CERT_FLOAT + _CERT_TRAILING_TEXT
-)
 
 STAGED_POSTCODE_COLUMNS = ["postcode", "lat", "lon", "oa21", "lsoa21", "msoa21", "ladcd", "rgn",
                            "ctry", "imd_rank"]
@@ -52,17 +57,15 @@ STAGED_CRIME_COLUMNS = ["crime_id", "month", "year", "force", "longitude", "lati
                         "lsoa_code", "lsoa_name", "crime_type", "last_outcome", "context"]
 
 
-def stage_sales(raw: DataFrame) -> DataFrame:
-    """Standard-category, not-deleted sales, typed and cleaned, with an address key.
+def typed_sales(raw: DataFrame) -> DataFrame:
+    """All given sale rows, typed and cleaned, with an address key and their record status.
 
     A price or date that does not read as one fails the job.
-    A null record status is dropped like a delete; copies and change rows stay.
     """
-    kept = raw.where((F.col("sale_category") == "A") & (F.col("record_status") != "D"))
     saon = blank_to_null(clean_text("saon"))
     paon, street = clean_text("paon"), clean_text("street")
     date = strict("transfer_date", "date")
-    return kept.select(
+    return raw.select(
         F.col("transaction_id"),
         strict("price", "int").alias("price"),
         date.alias("transfer_date"),
@@ -80,9 +83,19 @@ def stage_sales(raw: DataFrame) -> DataFrame:
         clean_text("county").alias("county"),
         clean_text("sale_category").alias("sale_category"),
         address_key(saon, paon, street).alias("addr_key"),
+        "record_status",
     )
 
 
+def stage_sales(raw: DataFrame) -> DataFrame:
+    """Standard-category, not-deleted sales.
+
+    A null record status is dropped like a delete; copies and change rows stay.
+    """
+    kept = raw.where((F.col("sale_category") == "A") & (F.col("record_status") != "D"))
+    return typed_sales(kept).select(*STAGED_SALES_COLUMNS)
+
+
 def typed_certificates(raw: DataFrame) -> DataFrame:
     """Certificates with tolerant casts and cleaned text, before de-duplication."""
     address1, address2 = clean_text("ADDRESS1"), clean_text("ADDRESS2")
@@ -94,14 +107,12 @@ def typed_certificates(raw: DataFrame) -> DataFrame:
         normalise_postcode("POSTCODE").alias("postcode"),
         address_key(address1, address2).alias("addr_key"),
         F.col("UPRN").cast("bigint").alias("uprn"),
-        clean_text("POSTTOWN").alias("posttown"),
         iso_date("INSPECTION_DATE").alias("inspection_date"),
         iso_date("LODGEMENT_DATE").alias("lodgement_date"),
     ]
-    cols += [clean_text(c.upper()).alias(c) for c in _CERT_TEXT[1:]]
+    cols += [clean_text(c.upper()).alias(c) for c in _CERT_TEXT]
     cols += [to_whole(c.upper(), "smallint").alias(c) for c in _CERT_SMALLINT]
     cols += [to_float(c.upper()).alias(c) for c in _CERT_FLOAT]
-    cols += [clean_text(c.upper()).alias(c) for c in _CERT_TRAILING_TEXT]
     typed = raw.select(*cols)
     return typed.where(F.col("postcode").isNotNull() & (F.col("postcode") != "")).select(*STAGED_CERT_COLUMNS)
 

@@ -3,6 +3,8 @@ geography and grid cells: the transaction mart."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,14 @@ ENRICHED_COLUMNS = [
 ]
 MART_COLUMNS = ENRICHED_COLUMNS + ["cell_r7", "cell_r8", "cell_r9", "cell_r10"]
 
+#: Certificate values that the mart leaves out unless asked for.
+ENERGY_DETAILS = [
+    "inspection_date", "potential_energy_efficiency", "number_heated_rooms", "floor_level",
+    "co2_emiss_curr_per_floor_area", "energy_consumption_current", "mains_gas_flag", "report_type",
+    "heating_cost_current", "lighting_cost_current", "hot_water_cost_current", "walls_description",
+    "roof_description", "mainheat_description",
+]
+
 _GEO = ["lat", "lon", "oa21", "lsoa21", "msoa21", "ladcd", "rgn", "ctry", "imd_rank"]
 
 
@@ -28,9 +38,13 @@ def certificate_before_sale(lodged, sold):
     return F.when(lodged.isNotNull(), F.coalesce(lodged <= sold, F.lit(False)))
 
 
-def enrich_sales(sales: DataFrame, links: DataFrame, certs: DataFrame, postcodes: DataFrame) -> DataFrame:
+def enrich_sales(sales: DataFrame, links: DataFrame, certs: DataFrame, postcodes: DataFrame,
+                 certificate_columns: Sequence[str] = ()) -> DataFrame:
     """One row per staged sale (copies kept) with link, certificate and geography.
 
+    ``certificate_columns`` names further columns of the certificates, such as
+    those of ``ENERGY_DETAILS``, to put behind the standard ones.
+
     Three left joins on distinct keys.  Adaptive execution broadcasts a side once
     its measured size allows and splits partitions skewed by a hot postcode or
     a certificate serving many sales.
@@ -39,7 +53,7 @@ def enrich_sales(sales: DataFrame, links: DataFrame, certs: DataFrame, postcodes
         "lmk_key", "current_energy_rating", "potential_energy_rating", "current_energy_efficiency",
         "total_floor_area", "number_habitable_rooms", F.col("property_type").alias("cert_property_type"),
         "built_form", "construction_age_band", "tenure", "main_fuel", "co2_emissions_current",
-        "lodgement_date",
+        "lodgement_date", *certificate_columns,
     )
     geo = postcodes.select("postcode", *_GEO)
     out = (sales.drop("sale_category")
@@ -48,7 +62,7 @@ def enrich_sales(sales: DataFrame, links: DataFrame, certs: DataFrame, postcodes
            .join(geo, "postcode", "left")
            .withColumn("cert_before_sale",
                        certificate_before_sale(F.col("lodgement_date"), F.col("transfer_date"))))
-    return out.select(*ENRICHED_COLUMNS)
+    return out.select(*ENRICHED_COLUMNS, *certificate_columns)
 
 
 def with_cells(df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
@@ -57,4 +71,11 @@ def with_cells(df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
 
 
 def transactions_mart(enriched: DataFrame) -> DataFrame:
-    return with_cells(enriched).select(*MART_COLUMNS)
+    """The enriched sales with cells; columns beyond the standard ones come last."""
+    return with_cells(enriched).select(*MART_COLUMNS, *[c for c in enriched.columns if c not in ENRICHED_COLUMNS])
+
+
+def sale_energy_details(links: DataFrame, certs: DataFrame) -> DataFrame:
+    """Running costs, consumption and building descriptions of each sale with a certificate."""
+    linked = links.where(F.col("lmk_key").isNotNull()).select("transaction_id", "lmk_key")
+    return linked.join(certs.select("lmk_key", *ENERGY_DETAILS), "lmk_key").select("transaction_id", "lmk_key", *ENERGY_DETAILS)

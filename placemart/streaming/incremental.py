@@ -80,7 +80,11 @@ def _current_buckets(spark: SparkSession, target: str, before: int) -> DataFrame
     """Rows of the newest version below ``before`` of every bucket, with their bucket."""
     try:
         versions = spark.read.parquet(target)
-    except AnalysisException:  # nothing written yet
+    except AnalysisException as error:
+        # A missing or empty folder: nothing is written yet.  Anything else must
+        # stop the merge, which would otherwise replace stored rows.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     older = versions.where(F.col("version") < before)
     newest = older.groupBy("bucket").agg(F.max("version").alias("version"))

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["price_paid", "energy_certs", "postcode_dir", "crime_reports", "income_cells", "msoa_lookup",
-          "region_codes"]
+          "region_codes", "sale_uprns"]
 
 
 def duck(root: str, sql: str):

@@ -97,8 +97,8 @@ def test_clean_text_strips_no_break_spaces(spark):
 
 
 def test_token_sorted(spark):
-    df = spark.createDataFrame([(" FLAT 3  12 BRIXTON ",), ("",)], "k string")
-    assert [r[0] for r in df.select(token_sorted("k")).collect()] == ["12 3 BRIXTON FLAT", ""]
+    df = spark.createDataFrame([(" LOFT B  7 GRANARY ",), ("",)], "k string")
+    assert [r[0] for r in df.select(token_sorted("k")).collect()] == ["7 B GRANARY LOFT", ""]
 
 
 # ---------------------------------------------------------------- casts
@@ -132,43 +132,29 @@ def test_latest_certificate_per_key(spark):
     assert got == ["k2", "m8"]
 
 
-@pytest.fixture
-def link_tables(spark):
-    sales = spark.createDataFrame([
-        ("T001", "SW9 8AB", "FLAT 3 12 BRIXTON ROAD"),
-        ("T002", "SW9 8AB", "14 BRIXTON ROAD"),
-        ("T003", "W1A 0AX", "1 REGENT STREET"),
-        ("T004", "N1 9GU", "FLAT 2 45 UPPER STREET"),
-        ("T005", "ZZ9 9ZZ", "UNKNOWN ADDRESS"),
-        ("T006", None, "1 REGENT STREET"),
-    ], "transaction_id string, postcode string, addr_key string")
-    certs = spark.createDataFrame([
-        ("E001", "SW9 8AB", "FLAT 3 12 BRIXTON ROAD"),
-        ("E002", "SW9 8AB", "14 BRIXTON ROAD"),
-        ("E999", "N1 9GU", "1 REGENT STREET"),
-        ("E004", "N1 9GU", "FLAT 2 45 UPPER STRET"),
-        ("E005", "N1 9GU", "FLAT 2 47 UPPER STREET"),
-    ], "lmk_key string, postcode string, addr_key string")
-    return sales, certs
-
-
-def test_exact_links_stay_within_postcode(spark, link_tables):
-    sales, certs = link_tables
-    got = sorted((r[0], r[1]) for r in linkage.exact_links(sales, certs).select("transaction_id", "lmk_key").collect())
-    assert got == [("T001", "E001"), ("T002", "E002")]
-
-
-def test_cascade_gives_one_row_per_sale(spark, link_tables):
-    sales, certs = link_tables
-    rows = {r["transaction_id"]: r for r in linkage.link_cascade(sales, certs).collect()}
-    assert sorted(rows) == ["T001", "T002", "T003", "T004", "T005", "T006"]
-    assert rows["T001"]["match_type"] == "exact" and rows["T001"]["match_score"] == 1.0
-    assert rows["T004"]["match_type"] == "fuzzy" and rows["T004"]["lmk_key"] == "E004"
-    expected = 100 * 2 * _lcs_dp("2 45 FLAT STREET UPPER", "2 45 FLAT STRET UPPER") / (22 + 21)
-    assert rows["T004"]["match_score"] == pytest.approx(expected)
-    for tid in ("T003", "T005", "T006"):
-        assert rows[tid]["match_type"] == "unmatched"
-        assert rows[tid]["lmk_key"] is None and rows[tid]["match_score"] is None
+def _sales(spark, rows):
+    return spark.createDataFrame(rows, "transaction_id string, postcode string, addr_key string")
+
+
+def _certificates(spark, rows):
+    return spark.createDataFrame(rows, "lmk_key string, postcode string, addr_key string")
+
+
+def test_blank_keys_link_exactly_and_nulls_do_not(spark):
+    sales = _sales(spark, [("blank", "QX3 1AA", ""), ("no key", "QX3 1AA", None), ("no postcode", None, "KILN COTTAGE")])
+    certs = _certificates(spark, [("c1", "QX3 1AA", ""), ("c2", "QX3 1AA", None), ("c3", None, "KILN COTTAGE")])
+    assert [tuple(r) for r in linkage.exact_links(sales, certs).collect()] == [("blank", "c1", "exact", 1.0)]
+
+
+def test_cascade_takes_the_closest_address_of_the_postcode(spark):
+    certs = _certificates(spark, [("c1", "QX6 2LM", "5 WHARF TERRACE"), ("c2", "QX6 2LM", "5 WHARF TERACE"),
+                                  ("c3", "QX6 2LM", "55 QUARRY BANK")])
+    sales = _sales(spark, [("same", "QX6 2LM", "5 WHARF TERRACE"), ("typing error", "QX6 2LM", "5 WHARF TERRCE"),
+                           ("other house", "QX6 2LM", "GATE LODGE"), ("other postcode", "QX6 2LN", "5 WHARF TERRACE")])
+    got = {r[0]: tuple(r)[1:] for r in linkage.link_cascade(sales, certs).collect()}
+    score = 200 * _lcs_dp("5 TERRCE WHARF", "5 TERRACE WHARF") / (14 + 15)
+    assert got == {"same": ("c1", "exact", 1.0), "typing error": ("c1", "fuzzy", pytest.approx(score)),
+                   "other house": (None, "unmatched", None), "other postcode": (None, "unmatched", None)}
 
 
 def test_fuzzy_ties_go_to_smallest_certificate(spark):
