@@ -160,8 +160,8 @@ def encode(docs: DataFrame, table: PieceTable, dictionary: int = 100_000, id_col
         rare: dict[str, list[int]] = {}
         speller = Speller(table)
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
-                if len(rare) > 500_000:
+            for part in slices(batch, "text", 4 << 20):
+                if len(rare) > 200_000:
                     rare.clear()
                 texts = part.column("text").fill_null("")
                 split = pc.split_pattern(texts, " ")
