@@ -1,11 +1,12 @@
-"""SentencePiece encoding and decoding over a relational lattice.
-
-A word's pieces are the path with the highest total score through all pieces
-that occur in it.  Spark finds the paths of the most frequent words at once:
-substrings are exploded, joined to the piece table and grouped by word, and a
-higher-order aggregate folds each word's edges from left to right.  These words
-make up most of every text.  Their number is bounded, so their ids travel with
-the tasks, which follow the same recursion for the rare words that are left.
+"""SentencePiece encoding and decoding with a byte-pair model, over a relational lattice.
+
+A word starts as single characters.  Of all neighbours that form a piece
+together, those whose piece scores highest are merged, the leftmost first,
+until none are left.  Spark encodes the most frequent words at once: substrings
+are exploded, joined to the piece table and grouped by word, and a higher-order
+aggregate merges each word's parts.  These words make up most of every text.
+Their number is bounded, so their ids travel with the tasks, which merge the
+rare words that are left by the same rule.
 """
 
 from __future__ import annotations
@@ -14,19 +15,18 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemart.llm.storage import stored
 from placemart.llm.text_arrays import slices
 
 SPACE = "▁"  # stands for a space in pieces
-#: Score of a character that no piece covers; it is written as its bytes.
-UNKNOWN = -1e9
 
 
 @dataclass(frozen=True)
@@ -47,38 +47,28 @@ class PieceTable:
     def fallback(self, text: str) -> list[int]:
         return [self.byte_ids[b] for b in text.encode()]
 
-    @cached_property
-    def tree(self) -> dict[str, list]:
-        """Pieces by their characters: each leads to what may follow, and the id (-1: none) and score of the piece that ends there."""
-        root: dict[str, list] = {}
-        for piece, found in self.pieces.items():
-            node = [root]
-            for char in piece:
-                node = node[0].setdefault(char, [{}, -1, 0.0])
-            node[1:] = found
-        return root
-
     def best_path(self, word: str) -> list[int]:
-        """Ids of the best path; of equal scores the one whose last piece is longest."""
-        tree, longest, size = self.tree, self.longest, len(word)
-        score, back, ids = [0.0] + [float("-inf")] * size, [0] * (size + 1), [-1] * (size + 1)
-        for start in range(size):
-            so_far, following = score[start], tree
-            for end, char in enumerate(word[start:start + longest], start + 1):
-                node = following.get(char)
-                if node is None:
-                    break
-                following, piece, own = node
-                if piece >= 0 and so_far + own > score[end]:
-                    score[end], back[end], ids[end] = so_far + own, start, piece
-            if so_far + UNKNOWN > score[start + 1]:
-                score[start + 1], back[start + 1], ids[start + 1] = so_far + UNKNOWN, start, -1
-        path, end = [], size
-        while end:
-            start = back[end]
-            path += [ids[end]] if ids[end] >= 0 else self.fallback(word[start:end])[::-1]
-            end = start
-        return path[::-1]
+        """Ids of the pieces that are left when no neighbours can be merged."""
+        find, size = self.pieces.get, len(word)
+        ends, starts = list(range(1, size + 1)), list(range(-1, size))  # of the part that starts or ends at a place
+        open_merges = [(-found[1], at, at + 1, at + 2) for at in range(size - 1) if (found := find(word[at:at + 2]))]
+        heapify(open_merges)
+        while open_merges:
+            _, start, middle, end = heappop(open_merges)
+            if ends[start] != middle or ends[middle] != end:
+                continue  # one of the two has been merged with another part
+            ends[start], ends[middle], starts[end] = end, 0, start
+            if start and (found := find(word[starts[start]:end])):
+                heappush(open_merges, (-found[1], starts[start], start, end))
+            if end < size and (found := find(word[start:ends[end]])):
+                heappush(open_merges, (-found[1], start, end, ends[end]))
+        path, start = [], 0
+        while start < size:
+            part = word[start:ends[start]]
+            found = find(part)
+            path += [found[0]] if found else self.fallback(part)
+            start = ends[start]
+        return path
 
 
 def read_pieces(path: str | None = None) -> PieceTable:
@@ -105,29 +95,26 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
     spans = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))
     # The piece table has a fixed number of short rows.
     edges = spans.join(F.broadcast(table.frame(words.sparkSession)), "piece", "left").where("id is not null or size = 1")
-    edge = F.struct((F.col("start") + F.col("size")).alias("end"), "start",
-                    F.coalesce("id", F.lit(-1)).alias("id"), F.coalesce("score", F.lit(UNKNOWN)).alias("score"))
+    edge = F.struct("score", (-F.col("start")).alias("left"), (F.col("start") + F.col("size")).alias("end"), "id")
     lattice = edges.groupBy("word").agg(F.collect_list(edge).alias("edges"))
-    state = "struct<score:double,back:int,id:int>"
-    best = F.aggregate(
-        F.sequence(F.lit(1), F.length("word")), F.array(F.struct(F.lit(0.0), F.lit(0), F.lit(-1)).cast(state)),
-        lambda done, end: F.concat(done, F.array(F.array_max(F.transform(
-            F.filter("edges", lambda e: e["end"] == end),
-            lambda e: F.struct(F.get(done, e["start"])["score"] + e["score"], -e["start"], e["id"]).cast(state))))))
-    walked = F.aggregate(
-        F.sequence(F.lit(1), F.length("word")),
-        F.struct(F.length("word").alias("at"), F.array().cast("array<struct<start:int,id:int>>").alias("path")),
-        lambda done, _: F.when(done["at"] == 0, done).otherwise(F.struct(
-            (-F.get("best", done["at"])["back"]).alias("at"),
-            F.concat(F.array(F.struct((-F.get("best", done["at"])["back"]).alias("start"),
-                                      F.get("best", done["at"])["id"].alias("id"))), done["path"]).alias("path"))))
+
+    def merge(cuts: Column, _: Column) -> Column:
+        """The places between parts after the best merge; the same ones if there is none."""
+        neighbours = F.filter("edges", lambda e: F.array_contains(cuts, -e["left"]) & (
+            F.array_position(cuts, e["end"]) - F.array_position(cuts, -e["left"]) == 2))
+        return F.get(F.transform(F.array(F.array_max(neighbours)), lambda best: F.when(best.isNull(), cuts).otherwise(
+            F.filter(cuts, lambda c: (c <= -best["left"]) | (c >= best["end"])))), F.lit(0))
+
+    cuts = F.aggregate(F.sequence(F.lit(1), F.length("word")), F.sequence(F.lit(0), F.length("word")), merge)
+    path = F.transform(F.slice("cuts", F.lit(1), F.size("cuts") - 1), lambda start, i: F.struct(start.alias("start"), F.get(F.filter(
+        "edges", lambda e: (e["left"] == -start) & (e["end"] == F.get("cuts", i + 1))), F.lit(0))["id"].alias("id")))
     bytes_of = F.array(*map(F.lit, table.byte_ids))
     # The bytes of one character, read from its hexadecimal form.
     raw = lambda s: F.hex(F.encode(F.substring("word", s["start"] + 1, F.lit(1)), "UTF-8"))
     fallback = lambda s: F.transform(F.sequence(F.lit(1), F.length(raw(s)), F.lit(2)), lambda i: F.get(
         bytes_of, F.conv(F.substring(raw(s), i, F.lit(2)), 16, 10).cast("int")))
-    ids = F.flatten(F.transform("path", lambda s: F.when(s["id"] >= 0, F.array(s["id"])).otherwise(fallback(s))))
-    return (lattice.withColumn("best", best).select("word", walked["path"].alias("path")).select("word", ids.alias("ids")))
+    ids = F.flatten(F.transform("path", lambda s: F.when(s["id"].isNotNull(), F.array(s["id"])).otherwise(fallback(s))))
+    return lattice.withColumn("cuts", cuts).withColumn("path", path).select("word", ids.alias("ids"))
 
 
 def frequent_words(docs: DataFrame, most: int, longest: int = 40, text_col: str = "text") -> DataFrame:

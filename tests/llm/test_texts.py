@@ -1,5 +1,6 @@
 """Packing, token files, pieces and sharding on small tables made up here."""
 
+import os
 import random
 import zlib
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from placemart.llm import packing, pieces, sharding, token_files
 from placemart.llm.tokens import WordEncoder, read_tokenizer
+from tests.conftest import data_dir
 
 ODD = [None, "", " ", "  two  spaces ", "a\n b \n\n c", "tab\tand\x1cmark", "ÄÖ 日本語 🙂 end", "x" * 3000, "word " * 2500,
        "same text", "same text", "<|endoftext|> as text", "it's 's ▁ mark"]
@@ -104,6 +106,19 @@ def test_relational_lattice_finds_the_best_path(spark):
     assert table.best_path("▁abb") == [5, 6] and table.best_path("▁é") == [1, 100 + 0xC3, 100 + 0xA9]
 
 
+def test_pieces_equal_the_library(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.001"), "documents.parquet")).select("doc_id", "text")
+    made_up = [(-1, "the theatre of unbelievable 日本語 🙂 naïveté"), (-2, "x" * 3000), (-3, "a\n b\tc")]
+    docs = docs.union(spark.createDataFrame(made_up, docs.schema)).where(~F.contains("text", F.lit(pieces.SPACE)))
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    for dictionary in (0, 100_000):  # all words in the tasks, or all but the longest by the join
+        rows = pieces.encode(docs, pieces.read_pieces(), dictionary=dictionary).collect()
+        assert {r["doc_id"]: r["pieces"] for r in rows} == {i: library.encode(t) for i, t in texts.items()}
+
+
 def test_shards_share_the_table_and_move_little(docs):
     shards = [f"s{i}" for i in range(10)]
     before, after = sharding.fill_table(shards, 1009), sharding.fill_table(shards[:-1], 1009)
