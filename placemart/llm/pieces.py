@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemart.llm.storage import stored
-from placemart.llm.text_arrays import slices
+from placemart.llm.text_arrays import slices, utf8_view
 
 SPACE = "▁"  # stands for a space in pieces
 
@@ -84,7 +84,7 @@ def read_pieces(path: str | None = None) -> PieceTable:
     byte_ids = [i for i in ids if model.is_byte(i)]
     if len(byte_ids) != 256:
         raise ValueError("the model has no byte pieces")
-    return PieceTable({p: v for p, v in pieces.items() if SPACE not in p[1:]}, byte_ids)
+    return PieceTable({p: v for p, v in pieces.items() if SPACE not in p.lstrip(SPACE)}, byte_ids)
 
 
 def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
@@ -130,6 +130,20 @@ def frequent_words(docs: DataFrame, most: int, longest: int = 40, text_col: str
     return words.where(level >= least).select(F.concat(F.lit(SPACE), "word").alias("word"))
 
 
+def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with all spaces before it, and the n + 1 text boundaries among them.
+
+    Every text gets one more space in front; spaces at its end are a word of their own."""
+    flat, bounds = utf8_view(pc.binary_join_element_wise("", texts, " "))
+    space = flat == ord(" ")
+    opens = space.copy()
+    opens[1:] &= ~space[:-1]
+    opens[bounds[:-1]] = True
+    at = np.flatnonzero(opens)
+    buffers = [None, pa.py_buffer(np.append(at, len(flat))), pa.py_buffer(flat)]
+    return pa.Array.from_buffers(pa.large_string(), len(at), buffers), np.searchsorted(at, bounds)
+
+
 def encode(docs: DataFrame, table: PieceTable, dictionary: int = 100_000, id_col: str = "doc_id",
            text_col: str = "text", check: bool = False) -> DataFrame:
     """doc_id and the piece ids (``pieces``) of each whole text.
@@ -141,7 +155,7 @@ def encode(docs: DataFrame, table: PieceTable, dictionary: int = 100_000, id_col
     ``dictionary`` bounds the words whose ids are sent to the tasks; it does
     not change the result.
     """
-    known = {r["word"][1:]: r["ids"] for r in encode_words(frequent_words(docs, dictionary, text_col=text_col), table).collect()}
+    known = {" " + r["word"][1:]: r["ids"] for r in encode_words(frequent_words(docs, dictionary, text_col=text_col), table).collect()}
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare: dict[str, list[int]] = {}
@@ -151,21 +165,22 @@ def encode(docs: DataFrame, table: PieceTable, dictionary: int = 100_000, id_col
                 if len(rare) > 200_000:
                     rare.clear()
                 texts = part.column("text").fill_null("")
-                split = pc.split_pattern(texts, " ")
-                words = split.values.dictionary_encode()
+                words, row_words = spaced_words(texts)
+                words = words.dictionary_encode()
                 ids = []
                 for word in words.dictionary.to_pylist():
                     found = known.get(word) or rare.get(word)
                     if found is None:
                         # The mark itself, in a text, is no space: its bytes keep it apart.
-                        marked = (SPACE + word).split(SPACE)[1:]
-                        found = table.best_path(SPACE + marked[0])
-                        for rest in marked[1:]:
+                        bare = word.lstrip(" ")
+                        first, *others = bare.split(SPACE)
+                        found = table.best_path(SPACE * (len(word) - len(bare)) + first)
+                        for rest in others:
                             found = found + table.fallback(SPACE) + table.best_path(rest)
                         rare[word] = found
                     ids.append(found)
                 pieces = pa.array(ids, pa.large_list(pa.int32())).take(words.indices)
-                bounds = pieces.offsets.to_numpy()[split.offsets.to_numpy()]
+                bounds = pieces.offsets.to_numpy()[row_words]
                 size = np.where(pc.equal(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), 0, np.diff(bounds))
                 keep = np.repeat(size > 0, np.diff(bounds))
                 values = pieces.values.to_numpy()[bounds[0]:bounds[-1]][keep]

@@ -111,7 +111,8 @@ def test_pieces_equal_the_library(spark):
 
     library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = spark.read.parquet(os.path.join(data_dir("sf0.001"), "documents.parquet")).select("doc_id", "text")
-    made_up = [(-1, "the theatre of unbelievable 日本語 🙂 naïveté"), (-2, "x" * 3000), (-3, "a\n b\tc")]
+    made_up = [(-1, "the theatre of unbelievable 日本語 🙂 naïveté"), (-2, "x" * 3000), (-3, "a\n b\tc"),
+               (-4, "a    b"), (-5, "  two  spaces "), (-6, "def f():\n        return  1   "), (-7, " " * 45 + "x"), (-8, "  ")]
     docs = docs.union(spark.createDataFrame(made_up, docs.schema)).where(~F.contains("text", F.lit(pieces.SPACE)))
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
     for dictionary in (0, 100_000):  # all words in the tasks, or all but the longest by the join
