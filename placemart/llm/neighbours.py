@@ -4,7 +4,8 @@ A table hashes a vector to the grid cell of a few random projections.  A query
 visits its own cell and then the neighbouring cells in the order of how likely
 they hold a near vector, judged by the distance to their borders.  How many
 cells it visits is fitted on a bounded sample, so that the wanted share of true
-neighbours is found; every vector is indexed.
+neighbours is found; every vector is indexed.  Queries whose cells hold too
+few vectors, such as far-off ones, are compared with all vectors instead.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placemart.llm.storage import stored
+
 
 @dataclass(frozen=True)
 class HashTables:
@@ -117,6 +120,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall
     a null id or a length other than the sample's most common one.  Of many
     equal vectors only the k + 1 smallest ids are searched, which are all that
     can appear in a result.  At most ``sample_rows`` vectors fit the tables.
+    A query gets fewer than k rows only if there are fewer other vectors.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), is_query.alias("is_query"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
@@ -161,8 +165,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall
             parts.append((queries[at:at + 256][q], ids[v], score))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*parts)))))
 
-    keys = ["table", "cell", "chunk"]
-    found = index.select(*keys, "vec_id", "vector").groupBy(keys).cogroup(
-        probes.select(*keys, "vec_id", "vector").groupBy(keys)).applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.distinct().select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def searched(index: DataFrame, probes: DataFrame, *keys: str) -> DataFrame:
+        """The k best vectors of each query among those that share its keys in any row."""
+        found = index.select(*keys, "vec_id", "vector").groupBy(*keys).cogroup(
+            probes.select(*keys, "vec_id", "vector").groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score double")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return found.distinct().select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    found = stored(searched(index, probes, "table", "cell", "chunk"), "neighbours")
+    full = found.where(F.col("rank") == min(k, count - 1)).select("query_id")
+    short = stored(rows.where("is_query").join(full, F.col("vec_id") == F.col("query_id"), "left_anti").select("vec_id", "vector"), "short")
+    # Every block of vectors meets every block of short queries in a task of its own.
+    chunks, blocks = ceil(count / chunk_rows), ceil(short.count() / chunk_rows)
+    if not blocks:
+        return found
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    exact = searched(distinct.withColumn("chunk", dealt(chunks)).withColumn("block", every(blocks)),
+                     short.withColumn("block", dealt(blocks)).withColumn("chunk", every(chunks)), "chunk", "block")
+    return found.join(full, "query_id", "left_semi").select(found.columns).union(exact)
