@@ -27,8 +27,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 85 % of its five-word shingles."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep one document of each group that shares 80 % of its five-word shingles.
+
+    With these bands a pair right at 80 % is overlooked with a chance of about 1 in 70,000."""
+    return near_dedup.drop_near_duplicates(docs, percent=80, bands=28, rows=5)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
