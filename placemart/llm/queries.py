@@ -41,8 +41,10 @@ def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
-    """The shard that every document is stored in."""
-    return sharding.with_shard(documents(spark, root).select("doc_id", "source", "n_chars"), SHARDS)
+    """All documents written to their shards, and the shard that each is found in."""
+    docs, folder = documents(spark, root), new_scratch_folder(spark, "shards")
+    sharding.write_shards(docs, folder, SHARDS)
+    return spark.read.schema(docs.select("doc_id").schema.add("shard", "string")).parquet(folder)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from placemart.llm import packing, pieces, sharding, token_files
+from placemart.llm import packing, pieces, queries, sharding, token_files
 from placemart.llm.tokens import WordEncoder, read_tokenizer
 from tests.conftest import data_dir
 
@@ -132,6 +132,15 @@ def test_shards_share_the_table_and_move_little(docs):
         sharding.fill_table(shards, 1000)
 
 
+def test_shards_hold_whole_documents(spark):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.001"), "documents.parquet"))
+    found = queries.shard_assignment(spark, data_dir("sf0.001"))
+    files = found.inputFiles()
+    assert found.columns == ["doc_id", "shard"] and all("/shard=shard-" in f for f in files)
+    written = spark.read.parquet(*files).select(docs.columns)
+    assert written.count() == found.count() == docs.count() and written.exceptAll(docs).count() == 0
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_files_across_blocks(spark, tmp_path, block):
     files = {"a": [5, 6, 0, 0, 7, 8, 9, 9, 9, 0], "b": [1, 2, 3], "c": [0], "d": []}
