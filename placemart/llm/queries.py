@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemart.llm import (exact_dedup, near_dedup, neighbours, packing, pieces, quality, secret_scan, sharding, warc)
+from placemart.llm import (exact_dedup, near_dedup, neighbours, packing, phrases, pieces, quality, repeated_passages,
+                           secret_scan, sharding, warc)
 from placemart.llm.storage import stored
 from placemart.session import new_scratch_folder
 
@@ -81,3 +82,14 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     warc.write_archives(spark.read.parquet(f"{root}/pages.parquet"), folder)
     return warc.read_archives(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without passages of 35 or more words that repeat anywhere, as a digest and counts."""
+    kept = repeated_passages.without_repeats(documents(spark, root))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def top_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 word pairs and triples of each language whose parts most belong together."""
+    return phrases.collocations(documents(spark, root))

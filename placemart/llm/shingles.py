@@ -5,10 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from placemart.llm.text_arrays import utf8_view
-
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+from placemart.llm.text_arrays import word_bytes
 
 
 def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -21,31 +18,26 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
 
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
-_BYTE = mixed(_LOWER.astype(np.uint64), 11)  # a random number for each byte, one for both cases of A-Z
+# A random number for each byte; in the second table one for both cases of A-Z.
+_BYTE = mixed(np.arange(256, dtype=np.uint64), 11)
+_FOLDED = mixed(_LOWER.astype(np.uint64), 11)
 
 
 def _powers(n: int) -> np.ndarray:
     return np.cumprod(np.full(max(n, 1), 0xD1342543DE82EF95, np.uint64))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word, and the n + 1 row boundaries among the words.
 
-    Words are runs of anything but ASCII white space; A-Z count as a-z."""
-    data, bounds = utf8_view(texts)
-    inside = ~_SPACE[data]
-    starts = inside.copy()
-    starts[1:] &= ~inside[:-1]
-    first = bounds[:-1][bounds[:-1] < bounds[1:]]
-    starts[first] = inside[first]
-    word = np.flatnonzero(starts[inside])  # where each word begins among the visible bytes
-    if not len(word):
-        return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-    visible = data[inside]
-    length = np.diff(np.append(word, len(visible)))
-    place = np.arange(len(visible)) - np.repeat(word, length)
-    hashes = np.add.reduceat(_BYTE[visible] * _powers(int(length.max()))[place], word)
-    return mixed(hashes), np.searchsorted(np.flatnonzero(starts), bounds)
+    Words are runs of anything but ASCII white space; with ``fold``, A-Z count as a-z."""
+    visible, word, bounds = word_bytes(texts)
+    if len(word) == 1:
+        return np.empty(0, np.uint64), bounds
+    length = np.diff(word)
+    place = np.arange(len(visible)) - np.repeat(word[:-1], length)
+    values = (_FOLDED if fold else _BYTE)[visible]
+    return mixed(np.add.reduceat(values * _powers(int(length.max()))[place], word[:-1])), bounds
 
 
 def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,9 @@ import pyarrow as pa
 #: the processor's caches.
 SLICE_BYTES = 256 << 10
 
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
 
 def utf8_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows back to back, and the n + 1 row boundaries.
@@ -26,6 +29,20 @@ def utf8_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def word_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all words back to back, where each begins (and the last ends), and the n + 1 row boundaries.
+
+    Words are runs of anything but ASCII white space.  Row boundaries count words."""
+    data, bounds = utf8_view(texts)
+    inside = ~_SPACE[data]
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1]
+    first = bounds[:-1][bounds[:-1] < bounds[1:]]
+    starts[first] = inside[first]
+    visible = data[inside]
+    return visible, np.append(np.flatnonzero(starts[inside]), len(visible)), np.searchsorted(np.flatnonzero(starts), bounds)
+
+
 def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows with about ``size`` text bytes each.
 
