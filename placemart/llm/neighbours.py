@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from placemart.llm.storage import stored
 
 
+#: A vector's neighbouring cells differ from its own in at most so many hashes, those nearest to a boundary.
+MOVING = 8
+
+
 @dataclass(frozen=True)
 class HashTables:
     """Projections (tables, dimension, hashes), shifts, cell width, and cells visited per table."""
@@ -34,7 +38,7 @@ class HashTables:
 
     @property
     def steps(self) -> np.ndarray:
-        return np.array(list(product((0, -1, 1), repeat=self.shifts.shape[1])))
+        return np.array(list(product((0, -1, 1), repeat=min(MOVING, self.shifts.shape[1]))))
 
     def places(self, vectors: np.ndarray, table: int) -> np.ndarray:
         return vectors @ self.projections[table] / self.width + self.shifts[table]
@@ -44,9 +48,14 @@ class HashTables:
         place = self.places(vectors, table)
         cell = np.floor(place)
         inside, steps = place - cell, self.steps
+        moving = np.argsort(np.minimum(inside, 1 - inside), axis=1, kind="stable")[:, :steps.shape[1]]
+        inside = np.take_along_axis(inside, moving, axis=1)
         cost = np.where(steps == 0, 0, np.where(steps < 0, inside[:, None], 1 - inside[:, None]) ** 2).sum(axis=2)
         order = np.argsort(cost, axis=1, kind="stable")[:, :self.probes]
-        return (cell[:, None] + steps[order]).astype(np.int64)
+        visited = np.repeat(cell[:, None].astype(np.int64), order.shape[1], axis=1)
+        moving = np.broadcast_to(moving[:, None], steps[order].shape)
+        np.put_along_axis(visited, moving, np.take_along_axis(visited, moving, axis=2) + steps[order], axis=2)
+        return visited
 
 
 def cell_ids(cells: np.ndarray) -> np.ndarray:
@@ -79,22 +88,23 @@ def fit_tables(sample: np.ndarray, rows: int, k: int, recall: float, tables: int
     Neighbours in the sample are farther than those among all vectors, so the
     share found later is higher rather than lower."""
     random = np.random.default_rng(seed)
-    hashes = min(8, max(2, ceil(log(max(rows, 1) / cell_rows + 1, 3))))
+    hashes = max(2, ceil(log(max(rows, 1) / cell_rows + 1, 3)))
+    cells = 3 ** min(MOVING, hashes)  # that a vector may visit
     spread = float(np.sqrt(((sample - sample.mean(axis=0)) ** 2).sum(axis=1).mean())) if len(sample) else 1.0
     found = HashTables(random.normal(size=(tables, sample.shape[1], hashes)), random.uniform(size=(tables, hashes)),
-                       1.5 * (spread or 1.0), 3 ** hashes)
+                       1.5 * (spread or 1.0), cells)
     queries = np.arange(min(len(sample), 200))
     if len(sample) < 2:
         return found
     q, v, _ = nearest(sample, np.arange(len(sample)), sample[queries], queries, k)
-    first = np.full(len(q), 3 ** hashes)  # the visit that finds each true neighbour
+    first = np.full(len(q), cells)  # the visit that finds each true neighbour
     for table in range(tables):
         visited = cell_ids(found.visits(sample[queries], table))
         own = cell_ids(np.floor(found.places(sample, table)).astype(np.int64))
         hit = visited[q] == own[v][:, None]
-        first = np.minimum(first, np.where(hit.any(axis=1), hit.argmax(axis=1), 3 ** hashes))
+        first = np.minimum(first, np.where(hit.any(axis=1), hit.argmax(axis=1), cells))
     probes = int(np.quantile(first, recall, method="higher")) + 1
-    return HashTables(found.projections, found.shifts, found.width, min(probes, 3 ** hashes))
+    return HashTables(found.projections, found.shifts, found.width, min(probes, cells))
 
 
 def usable(vector: Column) -> Column:

@@ -111,7 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
         block = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
+            for part in slices(batch, "text", 2 << 20):
                 ids, bounds = encoder.encode(part.column("text"), end_id)
                 total = np.diff(bounds)
                 pieces = -(-total // capacity)

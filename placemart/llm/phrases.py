@@ -93,7 +93,7 @@ def _counts(docs: DataFrame, size: int, frequent: np.ndarray | None = None, fron
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 words, row, piece = split_words(part.column("text"))
                 coded, langs = words.dictionary_encode(), part.column("lang").dictionary_encode()
                 codes = coded.indices.to_numpy().astype(np.int64)

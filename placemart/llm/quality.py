@@ -87,8 +87,10 @@ class QualityModel:
 def fit(labelled: DataFrame, shrinkage: float = 0.3) -> QualityModel:
     """Fit on all rows of ``labelled``: columns ``stats`` and ``label`` (0 or 1; others are ignored).
 
-    A class with fewer rows than statistics tells nothing about its shape:
-    then every score is the smoothed share of label 1 (0.5 without labels)."""
+    ``shrinkage`` is the weight of the variances that both classes share in a
+    class's covariance; it grows as a class has fewer rows, which tell less of
+    its shape.  Without rows of one class every score is the smoothed share of
+    label 1 (0.5 without labels)."""
     p = len(STATISTICS)
     pairs = [(i, j) for i in range(p) for j in range(i, p)]
     x = [F.col("stats")[i] for i in range(p)]
@@ -98,7 +100,7 @@ def fit(labelled: DataFrame, shrinkage: float = 0.3) -> QualityModel:
     found = {r["label"]: r for r in sums}
     n = [found[k]["n"] if k in found else 0 for k in (0, 1)]
     prior = np.log((n[1] + 1) / (n[0] + 1))
-    if min(n) <= p:
+    if not min(n):
         return QualityModel(np.zeros((2, p)), np.zeros((2, p, p)), float(prior))
     means, spreads = [], []
     for k in (0, 1):
@@ -109,7 +111,8 @@ def fit(labelled: DataFrame, shrinkage: float = 0.3) -> QualityModel:
         means.append(mean)
         spreads.append(second - np.outer(mean, mean))
     pooled = (n[0] * np.diag(spreads[0]) + n[1] * np.diag(spreads[1])) / sum(n) + 1e-3
-    factors = [np.linalg.cholesky((1 - shrinkage) * s + shrinkage * np.diag(pooled)) for s in spreads]
+    weights = [max(shrinkage, p / (p + rows)) for rows in n]
+    factors = [np.linalg.cholesky((1 - w) * s + w * np.diag(pooled)) for w, s in zip(weights, spreads)]
     volume = [np.log(np.diag(f)).sum() for f in factors]
     return QualityModel(np.array(means), np.array([np.linalg.inv(f) for f in factors]),
                         float(prior + volume[0] - volume[1]))

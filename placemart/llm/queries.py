@@ -77,10 +77,12 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Pages written as WARC archives, repeated payloads as revisits, and read back."""
+    """Pages written as WARC archives, repeated payloads as revisits, and read back.
+
+    Pages above 16 KiB are cut into segments."""
     folder = new_scratch_folder(spark, "archives")
-    warc.write_archives(spark.read.parquet(f"{root}/pages.parquet"), folder)
-    return warc.read_archives(spark, folder).select(
+    warc.write_archives(spark.read.parquet(f"{root}/pages.parquet"), folder, segment=16 << 10, chunk=4 << 10)
+    return warc.read_archives(spark, folder, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placemart.llm.storage import stored
+
 
 def read_range(uri: str, start: int, size: int) -> bytes:
     """Bytes of a file in any store that Arrow reads."""
@@ -60,7 +62,8 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, token_bytes:
                     names=["file", "block", "nth", "end", "before", "complete"])
 
     spread = blocks.repartition("file", "block")
-    ends = spread.mapInArrow(search, "file string, block long, nth long, end long, before long, complete boolean")
+    # Stored, so that files are searched once and the join below knows which side is the small one.
+    ends = stored(spread.mapInArrow(search, "file string, block long, nth long, end long, before long, complete boolean"), "ends")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.groupBy("file", "block").agg(F.max("end").alias("last"), F.count(F.lit(1)).alias("n")).select(
         "file", "block", F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("carry"),

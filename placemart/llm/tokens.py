@@ -4,7 +4,8 @@ The split pattern of byte-level BPE never joins the characters before a space
 with that space when a visible character follows it, so a text may be cut there
 and the ids of its chunks joined.  Most chunks are frequent words: their ids are
 remembered per worker process.  New words are encoded many at a time as one
-text, whose ids are told apart by the space that each word starts with.
+text, whose ids are told apart by the space that each word starts with.  A text
+that holds one of the tokenizer's special tokens is encoded whole.
 """
 
 from __future__ import annotations
@@ -55,13 +56,13 @@ class WordEncoder:
     ``max_words`` bounds the remembered words and ``max_chars`` their length;
     neither changes a result."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000, max_chars: int = 40):
+    def __init__(self, tokenizer_json: str, max_words: int = 250_000, max_chars: int = 40):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import tiktoken
         from tokenizers import Tokenizer
 
         self._whole = Tokenizer.from_str(tokenizer_json)
-        self._whole.encode_special_tokens = True
+        self._special = "|".join(re.escape(t["content"]) for t in json.loads(tokenizer_json).get("added_tokens") or [])
         ranks = _ranks(tokenizer_json)
         self._joined = tiktoken.Encoding("words", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
         self._starts_word = np.zeros(len(ranks), bool)
@@ -100,8 +101,10 @@ class WordEncoder:
 
         A null text is empty."""
         texts = texts.fill_null("")
-        if pc.any(pc.match_substring_regex(texts, _UNSAFE_SPACE)).as_py():
-            parts = pa.array([_SAFE_CUT.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        special = pc.match_substring_regex(texts, self._special) if self._special else pa.array([False])
+        if pc.any(pc.match_substring_regex(texts, _UNSAFE_SPACE)).as_py() or pc.any(special).as_py():
+            whole = re.compile(self._special or r"(?!)").search
+            parts = pa.array([[t] if whole(t) else _SAFE_CUT.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
         else:
             parts = pc.split_pattern(texts, " ")
         bounds = parts.offsets.to_numpy().astype(np.int64)

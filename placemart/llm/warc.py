@@ -36,24 +36,27 @@ def _cut(data: Column, size: int) -> Column:
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", least: int = 100, segment: int = 1 << 20, chunk: int = 16 << 10,
-                   pages_per_file: int = 4000) -> None:
-    """Write one WARC record per page below ``folder``.
+                   records_per_file: int = 1000) -> None:
+    """Write one WARC record per page to gzipped archives below ``folder``.
 
     Of equal payloads of at least ``least`` bytes the page with the smallest id
     is a response and the others revisit it; every smaller payload is a
     response.  Null payloads are empty, null ids sort last, and of rows that
     repeat id and payload one is the response.  Bodies are framed in chunks of
-    ``chunk`` bytes, and records above ``segment`` bytes continue in others.
+    ``chunk`` bytes, and records above ``segment`` bytes continue in others, so
+    an archive holds at most ``segment`` times ``records_per_file`` bytes and headers.
     """
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
     rows = stored(pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
                                payload.alias("payload"), F.sha2(payload, 256).alias("digest"),
                                F.expr("uuid()").alias("uuid")), "pages")
     large = F.octet_length("payload") >= least
-    first = rows.where(large).groupBy("digest").agg(F.min(F.struct(
-        F.col("page_id").isNull().alias("last"), "page_id", "uuid")).alias("first")).select("digest", "first.uuid")
-    joined = rows.join(first.withColumnRenamed("uuid", "first"), "digest", "left")
-    revisit = large & (F.col("uuid") != F.col("first"))
+    first = rows.where(large).groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(
+        F.col("page_id").isNull().alias("last"), "page_id", "uuid")).alias("first")).where("n > 1")
+    # Stored, so that the join knows its size and moves whole pages only if it is large.
+    first = stored(first.select("digest", F.col("first.uuid").alias("first")), "repeated-payloads")
+    joined = rows.join(first, "digest", "left")
+    revisit = F.coalesce(F.col("uuid") != F.col("first"), F.lit(False))
 
     def urn(uuid: str) -> Column:
         return F.concat(F.lit("<urn:uuid:"), F.col(uuid), F.lit(">"))
@@ -83,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         F.when(end, _field("WARC-Segment-Total-Length", F.col("total"))),
         _field("Content-Length", F.octet_length("part")))
     (records.select(F.concat(header, F.col("part").cast("string")).alias("value"))
-     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", pages_per_file).text(folder))
+     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(folder))
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
@@ -123,24 +126,37 @@ _FIELDS = {"record_id": "warc-record-id", "record_type": "warc-type", "page_id":
            "total": "warc-segment-total-length"}
 
 
-def _raw_records(files: DataFrame) -> DataFrame:
+_PAYLOAD = [("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
+
+
+def _payload(block: bytes, keep: bool) -> dict[str, bytes | int | str | None]:
+    data = http_payload(block)
+    return {"payload": data if keep else None, "payload_bytes": len(data), "payload_digest": hashlib.sha256(data).hexdigest()}
+
+
+def _raw_records(files: DataFrame, keep: bool) -> DataFrame:
+    """Header fields of each record, with its payload or, if it is a segment, its ``block``."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column("content"):
                 rows, held = [], 0
                 for fields, block in parse_records(data.as_py()):
-                    rows.append({name: fields.get(field) for name, field in _FIELDS.items()} | {"block": bytes(block)})
+                    row = {name: fields.get(field) for name, field in _FIELDS.items()}
+                    row |= {"block": bytes(block)} if row["segment"] else _payload(bytes(block), keep)
+                    rows.append(row)
                     held += len(block)
                     if held > 16 << 20:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    schema = pa.schema([*((name, pa.string()) for name in _FIELDS), ("block", pa.binary())])
-    return files.mapInArrow(read, ", ".join(f"{name} string" for name in _FIELDS) + ", block binary")
+    schema = pa.schema([*((name, pa.string()) for name in _FIELDS), *_PAYLOAD, ("block", pa.binary())])
+    return files.mapInArrow(read, ", ".join(f"{name} string" for name in _FIELDS) +
+                            ", payload binary, payload_bytes long, payload_digest string, block binary")
 
 
-def _with_payload(records: DataFrame) -> DataFrame:
+def _joined(records: DataFrame, keep: bool) -> DataFrame:
     """Join each record's ``blocks``, check the total length, and decode the payload."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,44 +164,41 @@ def _with_payload(records: DataFrame) -> DataFrame:
             payloads = []
             for name, blocks, total in zip(*(batch.column(c).to_pylist() for c in ("record_id", "blocks", "total"))):
                 block = b"".join(blocks)
-                if total is not None and len(block) != int(total):
+                if total is None or len(block) != int(total):
                     raise ValueError(f"record {name} has {len(block)} of {total} bytes")
-                payloads.append(http_payload(block))
-            rest = [batch.column(c) for c in kept]
-            digests = [hashlib.sha256(p).hexdigest() for p in payloads]
-            yield pa.RecordBatch.from_arrays([*rest, pa.array(payloads, pa.binary()), pa.array(digests, pa.string())],
-                                             names=[*kept, "payload", "payload_digest"])
+                payloads.append(_payload(block, keep))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in kept), *(pa.array([p[name] for p in payloads], kind) for name, kind in _PAYLOAD)],
+                names=[*kept, *(name for name, _ in _PAYLOAD)])
 
     kept = ["record_id", "record_type", "page_id", "url", "refers_to_id"]
-    return records.mapInArrow(decode, ", ".join(f"{c} string" for c in kept) + ", payload binary, payload_digest string")
+    return records.mapInArrow(decode, ", ".join(f"{c} string" for c in kept) +
+                              ", payload binary, payload_bytes long, payload_digest string")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """One row per page record of the archives in ``folder``.
 
-    Columns: page_id, url, record_type, payload (null for revisits),
+    Columns: page_id, url, record_type, payload (null for revisits, and without ``payloads``),
     payload_bytes and payload_digest (SHA-256, lower-case hex; those of the
     response that a revisit refers to), refers_to (that response's page_id).
     A task reads an archive file whole.  Segments are put together by origin
     and number; a missing one fails the job.  Other record types are skipped.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("content")
-    raw = _raw_records(files).where("record_type in ('response', 'revisit', 'continuation')")
+    raw = _raw_records(files, payloads).where("record_type in ('response', 'revisit', 'continuation')")
     raw = stored(raw.withColumn("origin_id", F.coalesce("origin_id", "record_id")), "records")
-    whole = raw.where("segment is null").withColumn("blocks", F.array("block"))
     parts = F.array_sort(F.collect_list(F.struct(F.col("segment").cast("int").alias("segment"), "block")))
     heads = [F.max(F.when(F.col("segment") == "1", F.col(c))).alias(c)
              for c in ("record_id", "record_type", "page_id", "url", "refers_to_id")]
-    joined = raw.where("segment is not null").groupBy("origin_id").agg(
-        *heads, F.coalesce(F.max("total"), F.lit("-1")).alias("total"), parts["block"].alias("blocks"))
-    columns = ["record_id", "record_type", "page_id", "url", "refers_to_id", "total", "blocks"]
-    pages = _with_payload(whole.select(columns).union(joined.select(columns))).withColumn(
-        "page_id", F.col("page_id").cast("long"))
+    joined = _joined(raw.where("segment is not null").groupBy("origin_id").agg(
+        *heads, F.max("total").alias("total"), parts["block"].alias("blocks")), payloads)
+    pages = raw.where("segment is null").select(joined.columns).union(joined).withColumn("page_id", F.col("page_id").cast("long"))
     responses = pages.where("record_type = 'response'").select(
         F.lit("revisit").alias("record_type"), F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"),
-        F.octet_length("payload").cast("long").alias("bytes"), F.col("payload_digest").alias("digest"))
+        F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest"))
     revisit = F.col("record_type") == "revisit"
     return pages.join(responses, ["record_type", "refers_to_id"], "left").select(
         "page_id", "url", "record_type", F.when(~revisit, F.col("payload")).alias("payload"),
-        F.when(revisit, F.col("bytes")).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        F.when(revisit, F.col("bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
         F.when(revisit, F.col("digest")).otherwise(F.col("payload_digest")).alias("payload_digest"), "refers_to")

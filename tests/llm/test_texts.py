@@ -13,7 +13,7 @@ from placemart.llm.tokens import WordEncoder, read_tokenizer
 from tests.conftest import data_dir
 
 ODD = [None, "", " ", "  two  spaces ", "a\n b \n\n c", "tab\tand\x1cmark", "ÄÖ 日本語 🙂 end", "x" * 3000, "word " * 2500,
-       "same text", "same text", "<|endoftext|> as text", "it's 's ▁ mark"]
+       "same text", "same text", "<|endoftext|> as text", "not only <|endoftext|> at  the start<|endoftext|>", "it's 's ▁ mark"]
 
 
 @pytest.fixture(scope="module")
@@ -25,9 +25,7 @@ def docs(spark):
 def reference_ids(text):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(read_tokenizer())
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_str(read_tokenizer()).encode(text or "", add_special_tokens=False).ids
 
 
 def test_word_encoder_equals_whole_text_encoding():
