@@ -69,6 +69,13 @@ def _store(spark: SparkSession, step: Step, df: DataFrame, path: str) -> DataFra
     return spark.read.parquet(path)
 
 
+def _offer(ws: Workspace, step: Step, stored: DataFrame) -> None:
+    """Let later steps read the step's stored table."""
+    ws.__dict__[step.name] = stored
+    if step.name == "transactions_mart":  # holds the located sales and more
+        ws.__dict__["located_sales"] = stored
+
+
 def _load(spark: SparkSession, step: Step, path: str) -> DataFrame:
     if step.report:
         return spark.read.json(path)
@@ -94,7 +101,7 @@ def run_batch(spark: SparkSession, source_root: str, run_root: str, start_at: st
     for i, step in enumerate(steps):
         path = f"{run_root}/{i + 1:02d}_{step.name}"
         if i < first:
-            ws.__dict__[step.name] = _load(spark, step, path)
+            _offer(ws, step, _load(spark, step, path))
             results.append((i + 1, step.name, "reused", None, 0.0, path, None))
             continue
         if failed:
@@ -103,7 +110,7 @@ def run_batch(spark: SparkSession, source_root: str, run_root: str, start_at: st
         t0 = time.time()
         try:
             stored = _store(spark, step, step.build(ws), path)
-            ws.__dict__[step.name] = stored
+            _offer(ws, step, stored)
             n = stored.count()
             results.append((i + 1, step.name, "done", n, round(time.time() - t0, 3), path, None))
         except Exception as exc:  # the run stops at the first failure and reports it

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from placemart.operators import linkage
 from placemart.plans import (corrections, crime, income, price_income, price_index, property_numbers, reports, staging,
                              transactions)
+from placemart.plans import property_groups as groups
 from placemart.plans.workspace import Workspace
 from placemart.session import new_scratch_folder
 from placemart.sources.sinks import read_mart, write_mart, write_report, write_stage
@@ -105,6 +106,12 @@ def geocode_misses(spark: SparkSession, root: str) -> DataFrame:
     return reports.geocode_misses(ws.staged_sales, ws.staged_postcodes)
 
 
+def property_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and certificates grouped by property, through shared addresses and property numbers."""
+    src = Workspace(spark, root).src
+    return groups.property_groups(staging.stage_sales(src.price_paid), staging.all_certificates(src.energy_certs))
+
+
 # linkage
 def exact_links(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).exact_links
@@ -204,7 +211,7 @@ def rating_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_stats(spark: SparkSession, root: str) -> DataFrame:
-    return reports.price_stats(Workspace(spark, root).transactions_mart)
+    return reports.price_stats(Workspace(spark, root).located_sales)
 
 
 def price_per_floor_area(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +219,7 @@ def price_per_floor_area(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_build_premium(spark: SparkSession, root: str) -> DataFrame:
-    return reports.new_build_premium(Workspace(spark, root).enriched_sales)
+    return reports.new_build_premium(Workspace(spark, root).located_sales)
 
 
 def certificate_before_sale_share(spark: SparkSession, root: str) -> DataFrame:
@@ -246,30 +253,30 @@ def cell_parents(spark: SparkSession, root: str) -> DataFrame:
 
 def cell_coverage(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
-    return reports.cell_coverage(ws.transactions_mart, crime.incidents_with_cells(ws.staged_crime))
+    return reports.cell_coverage(ws.located_sales, crime.incidents_with_cells(ws.staged_crime))
 
 
 def postcode_grid_density(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
-    return reports.postcode_grid_density(ws.postcode_cells, ws.transactions_mart)
+    return reports.postcode_grid_density(ws.postcode_cells, ws.located_sales)
 
 
 def sales_by_cell_year(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sales_by_cell_year(Workspace(spark, root).transactions_mart)
+    return reports.sales_by_cell_year(Workspace(spark, root).located_sales)
 
 
 def median_price_by_cell_approx(spark: SparkSession, root: str) -> DataFrame:
-    return reports.median_price_by_cell_approx(Workspace(spark, root).transactions_mart)
+    return reports.median_price_by_cell_approx(Workspace(spark, root).located_sales)
 
 
 def sale_crime_context(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
-    return reports.sale_crime_context(ws.transactions_mart, ws.crime_long)
+    return reports.sale_crime_context(ws.located_sales, ws.crime_long)
 
 
 def crime_rate_near_sales(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
-    return reports.crime_rate_near_sales(ws.transactions_mart, ws.crime_long)
+    return reports.crime_rate_near_sales(ws.located_sales, ws.crime_long)
 
 
 # incidents
@@ -397,7 +404,7 @@ def price_income_flag_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def price_income_summary(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
-    return reports.price_income_summary(ws.transactions_mart, ws.staged_income, ws.price_income_mart)
+    return reports.price_income_summary(ws.located_sales, ws.staged_income, ws.price_income_mart)
 
 
 def capital_recent_sample(spark: SparkSession, root: str) -> DataFrame:

@@ -96,8 +96,8 @@ def stage_sales(raw: DataFrame) -> DataFrame:
     return typed_sales(kept).select(*STAGED_SALES_COLUMNS)
 
 
-def typed_certificates(raw: DataFrame) -> DataFrame:
-    """Certificates with tolerant casts and cleaned text, before de-duplication."""
+def all_certificates(raw: DataFrame) -> DataFrame:
+    """All certificate rows with tolerant casts and cleaned text, those without a postcode included."""
     address1, address2 = clean_text("ADDRESS1"), clean_text("ADDRESS2")
     cols = [
         F.col("LMK_KEY").alias("lmk_key"),
@@ -113,8 +113,12 @@ def typed_certificates(raw: DataFrame) -> DataFrame:
     cols += [clean_text(c.upper()).alias(c) for c in _CERT_TEXT]
     cols += [to_whole(c.upper(), "smallint").alias(c) for c in _CERT_SMALLINT]
     cols += [to_float(c.upper()).alias(c) for c in _CERT_FLOAT]
-    typed = raw.select(*cols)
-    return typed.where(F.col("postcode").isNotNull() & (F.col("postcode") != "")).select(*STAGED_CERT_COLUMNS)
+    return raw.select(*cols).select(*STAGED_CERT_COLUMNS)
+
+
+def typed_certificates(raw: DataFrame) -> DataFrame:
+    """Certificates with a postcode, before de-duplication."""
+    return all_certificates(raw).where(F.col("postcode") != "")
 
 
 def stage_certificates(raw: DataFrame) -> DataFrame:

@@ -70,6 +70,14 @@ def with_cells(df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     return df.withColumns(cell_columns(lat, lon))
 
 
+def locate_sales(sales: DataFrame, postcodes: DataFrame) -> DataFrame:
+    """Staged sales with postcode geography and cells: the mart's rows without certificate values.
+
+    A sale has one link and a certificate key one row, so links add no rows;
+    reports on prices and places read this table and need no linkage."""
+    return with_cells(sales.join(postcodes.select("postcode", *_GEO), "postcode", "left"))
+
+
 def transactions_mart(enriched: DataFrame) -> DataFrame:
     """The enriched sales with cells; columns beyond the standard ones come last."""
     return with_cells(enriched).select(*MART_COLUMNS, *[c for c in enriched.columns if c not in ENRICHED_COLUMNS])

@@ -89,6 +89,11 @@ class Workspace:
         """Not stored here: a report computes only the columns it reads, from the stored links."""
         return transactions.transactions_mart(self.enriched_sales)
 
+    @cached_property
+    def located_sales(self) -> DataFrame:
+        """Sales with their place, for reports that use no certificate value."""
+        return transactions.locate_sales(self.staged_sales, self.staged_postcodes)
+
     @cached_property
     def postcode_cells(self) -> DataFrame:
         return transactions.with_cells(self.staged_postcodes).select(
@@ -119,7 +124,7 @@ class Workspace:
     # price to income
     @cached_property
     def sales_with_income(self) -> DataFrame:
-        return price_income.sales_with_income(self.transactions_mart, self.income_filled)
+        return price_income.sales_with_income(self.located_sales, self.income_filled)
 
     @cached_property
     def price_income_regional(self) -> DataFrame:
@@ -136,7 +141,7 @@ class Workspace:
     @cached_property
     def price_income_projected(self) -> DataFrame:
         return price_income.projected(self.income_line_fit,
-                                      price_income.projected_price_stats(self.transactions_mart))
+                                      price_income.projected_price_stats(self.located_sales))
 
     @cached_property
     def price_income_mart(self) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from placemart.sources.csv import read_csv_union_by_name, read_headerless_csv
+from placemart.sources.delivery import read_delivered_csv
 
 # Columns each job reads from the raw tables.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -54,7 +54,8 @@ class SourceTables:
     """Raw tables of one folder, read lazily and once per object.
 
     A table is ``<root>/<name>.parquet`` or, as delivered, a folder ``<name>.csv``
-    of text files: header-less for sales, with a header line in each for others.
+    of text files at any depth: header-less for sales, with a header line in each
+    for others.  Such files are parsed on first use.
     """
 
     spark: SparkSession
@@ -71,15 +72,13 @@ class SourceTables:
             except AnalysisException as missing:
                 try:
                     df = self._delivered(name, f"{self.root.rstrip('/')}/{name}.csv")
-                except AnalysisException:
+                except (AnalysisException, FileNotFoundError):
                     raise MissingInputError(f"input table {name} not found at {self.path(name)}") from missing
             self._cache[name] = df
         return self._cache[name]
 
     def _delivered(self, name: str, folder: str) -> DataFrame:
-        if name == "price_paid":
-            return read_headerless_csv(self.spark, folder, REQUIRED_COLUMNS[name])
-        return read_csv_union_by_name(self.spark, folder)
+        return read_delivered_csv(self.spark, folder, REQUIRED_COLUMNS[name] if name == "price_paid" else None)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in REQUIRED_COLUMNS:
