@@ -31,8 +31,8 @@ LONGEST_RECORD = 16 << 20
 Blocks = dict[tuple[str, int], tuple[int, int]]
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv*")
+def _lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
     return reader.text(folder).select("value", F.col("_metadata.file_path").alias("file"),
                                       F.col("_metadata.file_block_start").alias("block"))
 
@@ -79,9 +79,12 @@ def _parsed(records: Sequence[str], names: list[str], schema: pa.Schema) -> pa.R
     return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
-def read_delivered_csv(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_delivered_csv(spark: SparkSession, folder: str, columns: Sequence[str] | None = None,
+                       pattern: str = "*") -> DataFrame:
     """All records of the CSV files below ``folder``, at any depth, as text columns.
 
+    ``pattern`` selects files by name, such as ``certificates.csv`` where others lie beside them.
+
     With ``columns`` the files have no header line and hold these columns in
     this order.  Else each file begins with one; columns go by name, and those
     that a file lacks are null.  Quotes follow RFC 4180: a field with a comma,
@@ -90,7 +93,7 @@ def read_delivered_csv(spark: SparkSession, folder: str, columns: Sequence[str]
     many fields are skipped, and their number is logged.  The files are parsed
     once, into the shared scratch folder.  No file, or a missing folder, fails.
     """
-    lines = _lines(spark, folder)
+    lines = _lines(spark, folder, pattern)
     blocks, headers, names = _survey(lines, columns)
     if not blocks:
         raise FileNotFoundError(f"no CSV file with any line in {folder}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROW_GROUP_ROWS = 500_000
 MAX_RECORDS_PER_FILE = 2_000_000
@@ -13,18 +14,20 @@ def write_stage(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
-def write_mart(df: DataFrame, path: str, partition_by: str, sort_by=(), partitions: int | None = None) -> None:
+def write_mart(df: DataFrame, path: str, partition_by: str, sort_by=(), partitions: int | None = None,
+               replace: str = "mart") -> None:
     """Partitioned Parquet mart, one folder per value of ``partition_by``.
 
-    Rows are range-partitioned on (partition key, sort keys) so that a large
-    year is split over several tasks while each task holds few years, then
-    sorted within each task; a rerun replaces the whole mart.
+    Rows are gathered by partition key.  Adaptive execution splits a large
+    year over several tasks and puts small ones together, by measured size;
+    ``partitions`` fixes the number of tasks instead.  Each file is sorted.  A
+    rerun replaces the whole mart, or with ``replace="partitions"`` only the
+    folders that ``df`` has rows for.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [partition_by, *sort_by]
-    laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    (laid_out.write.mode("overwrite")
+    gathered = df.repartition(partitions, partition_by) if partitions else df.hint("rebalance", F.col(partition_by))
+    (gathered.sortWithinPartitions(*keys).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
      .option("compression", "zstd")
      .option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)

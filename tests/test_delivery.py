@@ -42,7 +42,8 @@ def test_columns_go_by_name(spark, tmp_path):
     write(tmp_path / "b" / "c" / "certificates.csv", [["z", "3", "w"], ["", "4", ""]], ["B", "A", "C"])
     (tmp_path / "empty.csv").write_text("")
     (tmp_path / "only_header.csv").write_text("A,B\n")
-    found = delivery.read_delivered_csv(spark, str(tmp_path)).select("A", "B", "C")
+    (tmp_path / "LICENCE.txt").write_text("none of these\n")
+    found = delivery.read_delivered_csv(spark, str(tmp_path), pattern="*.csv").select("A", "B", "C")
     assert sorted(map(tuple, found.collect())) == [("1", "x\ny", None), ("3", "z", "w"), ("4", None, None)]
 
 
