@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from placemart.operators import linkage
 from placemart.plans import (corrections, crime, income, price_income, price_index, property_numbers, reports, staging,
                              transactions)
+from placemart.plans import price_estimates as estimates
 from placemart.plans import property_groups as groups
 from placemart.plans.workspace import Workspace
 from placemart.session import new_scratch_folder
@@ -173,6 +174,19 @@ def transactions_mart(spark: SparkSession, root: str, certificate_columns: Seque
                         ["transaction_id"])
 
 
+def price_estimates(spark: SparkSession, root: str, first_year: int = 2025, folder: str | None = None) -> DataFrame:
+    """Estimate the price of each sale from ``first_year`` on with a model of all earlier sales, saved in ``folder``."""
+    mart = transactions_mart(spark, root)
+    model = estimates.learn(mart.where(F.col("transfer_year") < first_year))
+    folder = folder or new_scratch_folder(spark, "price-model")
+    model.write().overwrite().save(folder)
+    later = mart.where((F.col("transfer_year") >= first_year) & (F.col("price") > price_income.MIN_PRICE))
+    found = _stored(spark, estimates.estimate(model, later), "price-estimates")
+    errors = estimates.median_errors(found, mart.where(F.col("transfer_year") == first_year - 1)).first()
+    log.info("median error %s, of the plain guess %s; model saved in %s", errors["model"], errors["plain_guess"], folder)
+    return found.select("transaction_id", "transfer_date", "price", "estimated_price")
+
+
 def transactions_mart_read_back(spark: SparkSession, root: str) -> DataFrame:
     """Write the mart twice into one folder, then read it back from the folder."""
     ws = Workspace(spark, root)

@@ -5,6 +5,7 @@ Addresses, postcodes and ids below are made up for the tests.
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -63,14 +64,21 @@ def _raw_sales(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_sale_key_puts_flat_first_and_skips_blank_flat(spark):
-    raw = _raw_sales(spark, [
-        _raw_sale("{T1}", "Loft B", "Granary", "Canal Walk"),
-        _raw_sale("{T2}", None, "7", "Kiln Steps"),
-        _raw_sale("{T3}", " ", "Forge 2", "Kiln Steps"),
-    ])
+def test_sale_keys_follow_their_rule_for_any_parts(spark):
+    rng = random.Random(12)
+    characters = "abcXYZ019 '-/.,()&\u00e9\u00a0"
+    parts = [[None if rng.random() < 0.2 else "".join(rng.choice(characters) for _ in range(rng.randrange(9))) for _ in range(3)]
+             for _ in range(400)]
+    raw = _raw_sales(spark, [_raw_sale(str(i), *p) for i, p in enumerate(parts)])
     keys = dict(staging.stage_sales(raw).select("transaction_id", "addr_key").collect())
-    assert keys == {"{T1}": "LOFT B GRANARY CANAL WALK", "{T2}": "7 KILN STEPS", "{T3}": "FORGE 2 KILN STEPS"}
+    for i, given in enumerate(parts):
+        flat, house, street = (p if p is None else p.strip(" \u00a0").upper() for p in given)
+        joined = " ".join(p for p in (flat or None, house, street) if p is not None)
+        expected = ""
+        for c in joined:
+            c = c if c.isascii() and c.isalnum() else " "
+            expected += "" if c == " " and expected.endswith(" ") else c
+        assert keys[str(i)] == expected
 
 
 def test_staging_drops_deletes_other_categories_and_null_status(spark):
@@ -234,38 +242,33 @@ def test_cell_centre_maps_back_and_parent_is_near(spark):
 
 # ---------------------------------------------------------------- incidents
 
-def _incidents(spark):
-    schema = ("crime_id string, month string, reported_by string, falls_within string, longitude string, "
-              "latitude string, location string, lsoa_code string, lsoa_name string, crime_type string, "
-              "last_outcome_category string, context string")
-    base = ["Force A", "Force A", "-0.1", "51.5", "On street", "E01000001", "Area 1"]
-    rows = [
-        ("c1", "2024-03", *base, "Burglary", None, None),
-        ("c2", " 2024-03 ", *base, "Burglary ", None, None),
-        ("c3", "2024-03", *base, "Shop theft", None, None),
-        ("c4", "2024-04", *base, "Burglary", None, None),
-        ("c5", "2024-04", "Force A", "Force A", "", "51.5", "x", "E01000001", "Area 1", "Burglary", None, None),
-        ("c6", "2024-04", "Force A", "Force A", "n/a", "51.5", "x", "E01000001", "Area 1", "Burglary", None, None),
-    ]
-    return spark.createDataFrame(rows, schema)
-
-
-def test_incident_staging_trims_and_drops_unlocated(spark):
-    staged = staging.stage_crime(_incidents(spark))
-    assert staged.count() == 4
-    assert {r[0] for r in staged.select("crime_type").collect()} == {"Burglary", "Shop theft"}
-    assert {r[0] for r in staged.select("month").collect()} == {dt.date(2024, 3, 1), dt.date(2024, 4, 1)}
-
-
-def test_long_and_wide_incident_counts(spark):
-    cells = crime.crime_cells(staging.stage_crime(_incidents(spark)))
-    long = crime.crime_mart_long(cells)
-    counts = sorted(r["crime_count"] for r in long.collect())
-    assert counts == [1, 1, 2] and sum(counts) == cells.count()
-    wide = crime.crime_mart_wide(cells).collect()
-    assert sorted(r["total_crimes"] for r in wide) == [1, 3]
-    for r in wide:
-        assert r["total_crimes"] == r["burglary"] + r["shop_theft"]
+def test_incident_marts_equal_a_plain_count(spark):
+    """Random incidents over several places, months and types, some without any of them."""
+    rng = random.Random(21)
+    columns = ["crime_id", "month", "reported_by", "falls_within", "longitude", "latitude", "location", "lsoa_code",
+               "lsoa_name", "crime_type", "last_outcome_category", "context"]
+    months = {"2022-11": (2022, 11), "2023-01": (2023, 1), "2023-02\t": (2023, 2), "2023/01": None, None: None}
+    kinds = {"Arson": "arson", "Bike theft ": "bike_theft", "Drink/drugs": "drink_drugs", "Noise-late": "noise_late"}
+    places = [("-1.25", "52.5"), ("-3.5", "55.0"), (" 0.5", "51.0 "), ("-1.25", ""), (None, "52.5"), ("east", "52.5")]
+    rows, long, wide = [], Counter(), Counter()
+    for i in range(500):
+        month, kind, place = rng.choice(list(months)), rng.choice(list(kinds)), rng.choice(places)
+        rows.append((str(i), month, "North", "North", *place, "street", "E01", "area", kind, None, None))
+        if place in places[:3]:
+            long[place, months[month], kind.strip()] += 1
+            wide[place, months[month], kinds[kind]] += 1
+            wide[place, months[month], "total_crimes"] += 1
+    staged = staging.stage_crime(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)))
+    assert staged.count() == sum(long.values())
+    cells = crime.crime_cells(staged)
+    place_of = {r["cell_r9"]: next(p for p in places[:3] if abs(float(p[0]) - r["longitude"]) < 1e-9)
+                for r in cells.select("cell_r9", "longitude").distinct().collect()}
+    when = lambda r: r["month_date"] and (r["month_date"].year, r["month_date"].month)
+    found = {(place_of[r["cell_r9"]], when(r), r["crime_type"]): r["crime_count"] for r in crime.crime_mart_long(cells).collect()}
+    assert found == long
+    for r in crime.crime_mart_wide(cells).collect():
+        for column in [*kinds.values(), "total_crimes"]:
+            assert r[column] == wide[place_of[r["cell_r9"]], when(r), column]
 
 
 # ---------------------------------------------------------------- repeat sales
