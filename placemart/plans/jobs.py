@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from placemart.operators import linkage
 from placemart.plans import (corrections, crime, income, price_income, price_index, property_numbers, reports, staging,
-                             transactions)
+                             summaries, transactions)
 from placemart.plans import price_estimates as estimates
 from placemart.plans import property_groups as groups
 from placemart.plans.workspace import Workspace
@@ -283,6 +283,21 @@ def median_price_by_cell_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.median_price_by_cell_approx(Workspace(spark, root).located_sales)
 
 
+def rolling_price_medians(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Median prices of all twelve-month spans per area, from monthly summaries stored in ``folder``."""
+    folder = folder or new_scratch_folder(spark, "price-summaries")
+    sales = Workspace(spark, root).located_sales.where(F.col("price") > price_income.MIN_PRICE)
+    summaries.store_price_summaries(sales, folder)
+    return summaries.rolling_medians(spark, folder)
+
+
+def crime_place_overlap(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Which incident types strike the same places, per year, from monthly summaries stored in ``folder``."""
+    folder = folder or new_scratch_folder(spark, "place-summaries")
+    summaries.store_place_summaries(Workspace(spark, root).crime_cells, folder)
+    return summaries.place_overlap(spark.read.parquet(folder), F.year("month")).withColumnRenamed("span", "year")
+
+
 def sale_crime_context(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
     return reports.sale_crime_context(ws.located_sales, ws.crime_long)
