@@ -167,7 +167,9 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 10, within_perce
     depth = 2 * top
     while True:
         # The score that the ``depth``-th pair of a language reaches; 0 where there are fewer.
+        # One row for each language with at least ``depth`` pairs, small enough to meet the pairs where they are.
         least_score = _ranked(pairs).where(F.col("rank") == depth).select("lang", F.col("score").alias("threshold"))
+        least_score = F.broadcast(stored(least_score, "thresholds"))
         open_pairs = pairs.join(least_score, "lang", "left").fillna(0, ["threshold"])
         bound = F.expr("1000000 * cast(a as decimal(15, 0)) div cast(l as decimal(19, 0))")
         frontier = _bit_map(open_pairs.where(bound >= F.col("threshold")))
