@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placemart.operators import linkage
-from placemart.plans import (corrections, crime, income, price_income, price_index, property_numbers, reports, staging,
+from placemart.plans import (corrections, crime, income, intake, price_income, price_index, property_numbers, reports, staging,
                              summaries, transactions)
 from placemart.plans import price_estimates as estimates
 from placemart.plans import property_groups as groups
@@ -79,10 +79,26 @@ def staged_crime_selected(spark: SparkSession, root: str,
     return staging.stage_crime(Workspace(spark, root).src.crime_reports, list(types))
 
 
-def staged_income(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+def _warn_of_implausible_incomes(ws: Workspace) -> None:
     for r in income.release_plausibility(ws.survey_records).where(~F.col("plausible")).collect():  # a row per release
         log.warning("release %r: middle income %s is implausible", r["release"], r["sample_income"])
+
+
+def intake_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Rows kept and lost per source during staging, with the reason."""
+    ws = Workspace(spark, root)
+    _warn_of_implausible_incomes(ws)
+    src = ws.src
+    losses = _stored(spark, intake.intake_losses(src.price_paid, src.energy_certs, src.postcode_dir, src.crime_reports,
+                                                 src.income_cells, src.msoa_lookup), "intake-losses")
+    for r in losses.collect():  # a few rows per source
+        log.info("%s, %s: %d rows", r["source"], r["outcome"], r["n"])
+    return losses
+
+
+def staged_income(spark: SparkSession, root: str) -> DataFrame:
+    ws = Workspace(spark, root)
+    _warn_of_implausible_incomes(ws)
     return _stored(spark, ws.staged_income, "staged-income")
 
 
