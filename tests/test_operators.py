@@ -11,7 +11,6 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from placemart.functions.casts import month_start, to_whole
 from placemart.functions.grid import cell_centre, hex_cell, parent_cell

@@ -5,7 +5,6 @@ import os
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from placemart.plans import jobs, summaries
 from placemart.plans.workspace import Workspace
