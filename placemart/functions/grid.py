@@ -76,3 +76,26 @@ def parent_cell(cell: Column | str, res: int, parent_res: int) -> Column:
     """
     lat, lon = cell_centre(cell, res)
     return hex_cell(lat, lon, parent_res)
+
+
+def cell_window(cell: Column | str) -> Column:
+    """A cell id and those of the six adjacent cells, as an array."""
+    parts = F.split(_c(cell), ":")
+    q, r = parts.getItem(1).cast("long"), parts.getItem(2).cast("long")
+    steps = [(0, 0), (1, 0), (-1, 0), (0, 1), (0, -1), (1, -1), (-1, 1)]
+    return F.array(*[F.concat_ws(":", parts.getItem(0), (q + dq).cast("string"), (r + dr).cast("string")) for dq, dr in steps])
+
+
+def curve_position(cell: Column | str) -> Column:
+    """Position of a cell id on a space-filling (Z-order) curve: near cells mostly get near positions."""
+    parts = F.split(_c(cell), ":")
+
+    def spread(number: Column) -> Column:
+        """Put a zero bit between every two bits of a 31-bit number."""
+        for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                            (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            number = number.bitwiseOR(F.shiftleft(number, shift)).bitwiseAND(F.lit(mask))
+        return number
+
+    q, r = (spread(parts.getItem(i).cast("long") + F.lit(1 << 30)) for i in (1, 2))
+    return q.bitwiseOR(F.shiftleft(r, 1))

@@ -8,19 +8,22 @@ back, so the result a caller sees is what was stored.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from placemart.operators import linkage
-from placemart.plans import (corrections, crime, income, intake, price_income, price_index, property_numbers, reports, staging,
-                             summaries, transactions)
+from placemart.operators import learned_links, linkage
+from placemart.plans import (certificate_history, comparables, corrections, crime, hotspots, income, intake, map_lookup,
+                             neighbourhoods, price_income, price_index, property_numbers, reports, staging, summaries,
+                             transactions)
+from placemart.plans import crime_forecast as forecasts
 from placemart.plans import price_estimates as estimates
 from placemart.plans import property_groups as groups
 from placemart.plans.workspace import Workspace
-from placemart.session import new_scratch_folder
+from placemart.session import materialise, new_scratch_folder
 from placemart.sources.sinks import read_mart, write_mart, write_report, write_stage
 from placemart.sources.tables import preflight
 
@@ -166,6 +169,32 @@ def address_link_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return property_numbers.address_link_accuracy(ws.links, ws.staged_certificates, ws.src.table("sale_uprns"))
 
 
+def learned_weight_links(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Link sales to certificates by weights learned from their addresses and stored in ``folder`` for later deliveries.
+
+    Known property numbers only measure the result, beside that of the fixed similarity threshold."""
+    ws = Workspace(spark, root)
+    keys = materialise(learned_links.sale_addresses(ws.staged_sales))
+    certs = materialise(ws.staged_certificates.select("lmk_key", "postcode", "addr_key", "property_type", "uprn"))
+    pairs = materialise(learned_links.compared_pairs(keys, certs))
+    model = learned_links.learn_weights(learned_links.pattern_counts(pairs, keys, certs))
+    folder = folder or new_scratch_folder(spark, "link-weights")
+    write_stage(learned_links.weight_table(spark, model), folder)
+    links = _stored(spark, learned_links.best_links(keys, certs, pairs, model), "learned-links")
+    typed = links.select("transaction_id", "lmk_key", F.when(F.col("lmk_key").isNull(), "unmatched").otherwise("learned").alias("match_type"),
+                         F.col("probability").alias("match_score"))
+    errors = [property_numbers.link_error(found, certs, ws.src.table("sale_uprns")) for found in (typed, ws.links)]
+    log.info("error of learned links %s, of the fixed threshold %s; weights saved in %s", *errors, folder)
+    return links
+
+
+def rating_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale with the certificate of its home that was in force on the day."""
+    ws = Workspace(spark, root)
+    return certificate_history.rating_at_sale(ws.staged_sales, ws.links, ws.staged_certificates,
+                                              staging.typed_certificates(ws.src.energy_certs))
+
+
 def sale_energy_details(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
     return transactions.sale_energy_details(ws.links, ws.staged_certificates)
@@ -190,6 +219,27 @@ def transactions_mart(spark: SparkSession, root: str, certificate_columns: Seque
                         ["transaction_id"])
 
 
+def map_windows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the mart for a map in ``folder``; answer one window per region, around its busiest cell."""
+    folder = folder or new_scratch_folder(spark, "map")
+    mart = Workspace(spark, root).transactions_mart
+    map_lookup.store_for_map(mart, folder)
+    requests = map_lookup.busiest_cells(spark.read.parquet(f"{folder}/rows"))
+    found = map_lookup.files_of_windows(spark, folder, requests)
+    for r in found:  # one per region
+        log.info("window of %s around %s: %.1f %% of the stored rows read", r["request_rgn"], r["centre"], 100 * r["share"])
+    return map_lookup.answer_windows(spark, folder, found).select(
+        "request_rgn", "transaction_id", "price", "transfer_date", "postcode", "property_type", "current_energy_rating",
+        "total_floor_area", "lat", "lon", "cell_r7", "cell_r10")
+
+
+def neighbourhood_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, energy efficiency, incidents and incomes per middle-layer area and year."""
+    ws = Workspace(spark, root)
+    profile = neighbourhoods.neighbourhood_profile(ws.transactions_mart, ws.staged_crime, ws.staged_postcodes, ws.income_filled)
+    return _stored_mart(spark, profile, "neighbourhoods", "year", ["msoa21"])
+
+
 def price_estimates(spark: SparkSession, root: str, first_year: int = 2025, folder: str | None = None) -> DataFrame:
     """Estimate the price of each sale from ``first_year`` on with a model of all earlier sales, saved in ``folder``."""
     mart = transactions_mart(spark, root)
@@ -272,6 +322,13 @@ def repeat_sales_index(spark: SparkSession, root: str) -> DataFrame:
     return price_index.repeat_sales_index(pairs, ws.staged_postcodes)
 
 
+def comparable_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest earlier sales of the same kind of home for every valid sale."""
+    ws = Workspace(spark, root)
+    corrected = corrections.sales_after_corrections(ws.src.price_paid, ["property_type"])
+    return comparables.comparable_sales(materialise(comparables.placed_sales(corrected, ws.postcode_cells, price_income.MIN_PRICE)))
+
+
 # grid
 def postcode_cells(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).postcode_cells
@@ -366,6 +423,22 @@ def crime_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return crime.crime_hotspot_cells(Workspace(spark, root).crime_long)
 
 
+def hotspot_significance(spark: SparkSession, root: str) -> DataFrame:
+    return hotspots.hotspot_significance(materialise(Workspace(spark, root).crime_long.select("year", "cell_r8", "crime_count")))
+
+
+def crime_forecast(spark: SparkSession, root: str, first_month: dt.date = dt.date(2025, 7, 1), folder: str | None = None) -> DataFrame:
+    """Expected incidents per small area in the year from ``first_month`` on; the learned model is saved in ``folder``."""
+    counts = materialise(forecasts.monthly_counts(Workspace(spark, root).staged_crime))
+    model = forecasts.learn(counts, first_month)
+    folder = folder or new_scratch_folder(spark, "crime-model")
+    model.write().overwrite().save(folder)
+    expected = _stored(spark, forecasts.forecast(model, counts, first_month), "crime-forecast")
+    errors = forecasts.squared_errors(expected, counts, first_month).first()
+    log.info("squared error %s, of last year's mean %s; model saved in %s", errors["model"], errors["plain_guess"], folder)
+    return expected
+
+
 def crime_type_shares(spark: SparkSession, root: str) -> DataFrame:
     return crime.crime_type_shares(Workspace(spark, root).staged_crime)
 

@@ -48,3 +48,10 @@ def address_link_accuracy(address_links: DataFrame, certs: DataFrame, sale_numbe
         F.count_if(linked & F.col("_linked").isNull()).alias("n_unknown"),
         F.count_if(~right & F.col("_certified")).alias("n_missed"))
     return counts.withColumn("share_right", safe_ratio(F.col("n_right"), F.col("n_right") + F.col("n_wrong")))
+
+
+def link_error(links: DataFrame, certs: DataFrame, sale_numbers: DataFrame) -> float | None:
+    """Share of wrong and missed links, as one minus their harmonic mean of precision and recall; null without any."""
+    counts = address_link_accuracy(links, certs, sale_numbers).agg(*[F.sum(c) for c in ("n_right", "n_wrong", "n_missed")]).first()
+    right, wrong, missed = (c or 0 for c in counts)
+    return 1 - 2 * right / (2 * right + wrong + missed) if right + wrong + missed else None
