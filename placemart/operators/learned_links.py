@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from placemart.operators.dedup import keep_first
 
-#: Comparisons and their outcomes, agreement first.
-COMPARISONS = {"numbers": ["equal", "none", "differ"], "names": ["same", "one off", "none", "differ"],
-               "road": ["same", "one off", "differ"], "kind": ["same", "unknown", "differ"]}
+_LEVELS = ["same", "one off", "differ"]
+#: Comparisons and their outcomes, agreement first.  A name says more about a home without a number, so it is compared apart.
+COMPARISONS = {"numbers": ["equal", "none", "differ"], "names": _LEVELS, "house_name": _LEVELS, "road": _LEVELS, "kind": ["same", "differ"]}
 # A word stands for another if one letter differs, or if it is a short form: the first and the last letter, or the beginning.
 _LIKE = "levenshtein({a}, {b}, 1) >= 0 OR length({b}) <= 4 AND left({a}, 1) = left({b}, 1) AND (right({a}, 1) = right({b}, 1) OR startswith({a}, {b}))"
 
@@ -38,32 +38,38 @@ def _missing(words: str) -> Column:
     return F.expr(f"size(filter({words}, a -> NOT exists(cert_words, b -> {like}) AND NOT contains(array_join(cert_words, ''), a)))")
 
 
+def _level(missing: Column) -> Column:
+    return F.when(missing == 0, "same").when(missing == 1, "one off").otherwise("differ")
+
+
 def compared_pairs(sales: DataFrame, certs: DataFrame) -> DataFrame:
     """Pairs of a distinct sale address and a certificate with equal postcode and numbers, with their outcomes.
 
     ``sales``: postcode, addr_key, street, property_type; ``certs`` are staged
-    certificates.  Pairs whose numbers differ are never formed; they share one
-    combination of outcomes and are only counted (``pattern_counts``).
+    certificates.  What one side lacks is not compared (null).  Pairs whose
+    numbers differ are taken for different homes: they are never formed, only
+    counted (``pattern_counts``).
     """
     left = sales.select("postcode", "addr_key", "street", "property_type").distinct().select(
         "*", *address_parts("addr_key"), _words(F.regexp_replace(F.coalesce("street", F.lit("")), "[^A-Z0-9 ]", " "), False).alias("street_words"))
     left = left.withColumn("name_words", F.array_except("words", "street_words"))
     right = certs.select("postcode", F.col("addr_key").alias("cert_key"), "lmk_key", F.col("property_type").alias("cert_type"),
                          *address_parts("addr_key")).withColumnRenamed("words", "cert_words")
-    names, street = _missing("name_words"), _missing("street_words")
+    names, street, named = _missing("name_words"), _missing("street_words"), F.size("name_words") > 0
     flat = F.when(F.col("property_type") == "F", True).when(F.col("property_type").isin("D", "S", "T"), False)
     cert_flat = F.when(F.col("cert_type").isin("FLAT", "MAISONETTE"), True).when(F.col("cert_type").isin("HOUSE", "BUNGALOW"), False)
     return left.join(right, ["postcode", "numbers"]).select(
         "postcode", "addr_key", "street", "property_type", "lmk_key",
         F.when(F.col("numbers") == "", "none").otherwise("equal").alias("numbers"),
-        F.when(F.size("name_words") == 0, "none").when(names == 0, "same").when(names == 1, "one off").otherwise("differ").alias("names"),
-        F.when(street == 0, "same").when((street == 1) & (F.size("street_words") > 1), "one off").otherwise("differ").alias("road"),
-        F.when(flat == cert_flat, "same").when(flat != cert_flat, "differ").otherwise("unknown").alias("kind"))
+        F.when(named & (F.col("numbers") != ""), _level(names)).alias("names"),
+        F.when(named & (F.col("numbers") == ""), _level(names)).alias("house_name"),
+        F.when(F.size("street_words") > 0, _level(street)).alias("road"),
+        F.when(flat == cert_flat, "same").when(flat != cert_flat, "differ").alias("kind"))
 
 
 def pattern_counts(pairs: DataFrame, sales: DataFrame, certs: DataFrame) -> list[tuple[dict, float]]:
     """Number of pairs per combination of outcomes: at most one entry per combination."""
-    counts = [({c: r[c] for c in COMPARISONS}, float(r["count"])) for r in pairs.groupBy(*COMPARISONS).count().collect()]
+    counts = [({c: r[c] for c in COMPARISONS if r[c]}, float(r["count"])) for r in pairs.groupBy(*COMPARISONS).count().collect()]
     addresses = sales.select("postcode", "addr_key", "street", "property_type").distinct()
     both = (addresses.groupBy("postcode").agg(F.count(F.lit(1)).alias("a"))
             .join(certs.groupBy("postcode").agg(F.count(F.lit(1)).alias("b")), "postcode"))
@@ -83,7 +89,7 @@ def learn_weights(counts: list[tuple[dict, float]], rounds: int = 200) -> dict:
                            for c, outcomes in COMPARISONS.items()}
     model = {"share": min(max(0.5 * agreeing / total, 1e-9), 0.5) if total else 0.5, "same": start(0.9), "other": start(0.2)}
     for _ in range(rounds if total else 0):
-        weighted = [(p, n, odds(model, p) / (1 + odds(model, p))) for p, n in counts]
+        weighted = [(p, n, 0.0 if p["numbers"] == "differ" else odds(model, p) / (1 + odds(model, p))) for p, n in counts]
         true = sum(n * w for _, n, w in weighted)
         chances = {}
         for kind in ("same", "other"):
@@ -125,19 +131,19 @@ def stored_weights(table: DataFrame) -> dict:
 def best_links(keys: DataFrame, certs: DataFrame, pairs: DataFrame, model: dict) -> DataFrame:
     """One row per sale: its best certificate, if more likely than not, and the estimated chance that it is the right one.
 
-    A home has one latest certificate, so the candidates of a sale compete: the
-    chance of one is its odds against all others and against none.  Ties go to
-    the smallest key.  Without a candidate of the postcode the chance is 0.
+    A home can have several certificates under differently written addresses,
+    so candidates don't compete: each has its own chance.  Ties go to the
+    smallest key.  Without a candidate of the postcode the chance is 0.
     """
     ratio = F.lit(model["share"] / (1 - model["share"]))
     for c, outcomes in COMPARISONS.items():
         table = F.create_map(*[F.lit(v) for o in outcomes for v in (o, model["same"][c][o] / model["other"][c][o])])
-        ratio = ratio * table[F.col(c)]
+        ratio = ratio * F.coalesce(table[F.col(c)], F.lit(1.0))
     address = ["postcode", "addr_key", "street", "property_type"]
     scored = pairs.select(*address, "lmk_key", ratio.alias("odds"))
-    best = scored.groupBy(*address).agg(F.sum("odds").alias("all"), F.min(F.struct((-F.col("odds")).alias("less"), "lmk_key")).alias("best"))
+    best = scored.groupBy(*address).agg(F.min(F.struct((-F.col("odds")).alias("less"), "lmk_key")).alias("best"))
     best = best.select(*[F.col(c).alias(f"_{c}") for c in address], F.col("best.lmk_key").alias("lmk_key"),
-                       (-F.col("best.less") / (1 + F.col("all"))).alias("chance"))
+                       (F.col("best.less") / (F.col("best.less") - 1)).alias("chance"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in address]
     unlikely = odds(model, {"numbers": "differ"})
     covered = certs.select("postcode").distinct().withColumn("covered", F.lit(unlikely / (1 + unlikely)))
