@@ -98,13 +98,14 @@ def merge_certificates(current: DataFrame | None, batch: DataFrame) -> DataFrame
     """Merge staged certificates into the stored table by (postcode, addr_key):
     the later lodgement date wins, a null date never beats a dated row, and
     equal dates (two nulls count as equal) go to the smaller lmk_key.  Only the
-    buckets that the batch touches are read and returned."""
+    buckets that the batch touches are read and returned, each in one partition,
+    so that it is written as one file."""
     rows = batch.select(*UPSERT_COLUMNS).withColumn("bucket", _bucket())
     if current is not None:
         touched = rows.select("bucket").distinct()
         kept = current.select(*UPSERT_COLUMNS, "bucket").join(F.broadcast(touched), "bucket", "left_semi")
         rows = kept.unionByName(rows)
-    return latest_per_key(rows, ["postcode", "addr_key"], "lodgement_date", "lmk_key")
+    return latest_per_key(rows.repartition("bucket"), ["bucket", "postcode", "addr_key"], "lodgement_date", "lmk_key")
 
 
 def certificates_upsert_stream(spark: SparkSession, landing: str, schema: StructType, target: str,
