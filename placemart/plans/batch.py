@@ -39,6 +39,7 @@ STEPS: list[Step] = [
     Step("staged_postcodes", lambda ws: ws.staged_postcodes),
     Step("key_quality", lambda ws: reports.key_quality(ws.staged_sales, ws.staged_certificates)),
     Step("links", lambda ws: ws.links),
+    Step("address_links", lambda ws: ws.address_links),
     Step("enriched_sales", lambda ws: ws.enriched_sales),
     Step("transactions_mart", lambda ws: ws.transactions_mart, "transfer_year", ("transaction_id",)),
     Step("staged_crime", lambda ws: ws.staged_crime),
