@@ -3,12 +3,11 @@
 * ``stage_sales_stream``: raw sale files arriving in a landing folder are
   staged by the batch rules and appended to the staged table.  The file sink
   and the checkpoint together give exactly-once output across restarts.
-* ``crime_long_stream``: the incident count mart kept current by a streaming
-  aggregate (counts and modal force / small area live in the state store, so
-  late rows for old months update their old groups).  Each micro-batch
-  writes the groups it changed into a change folder named by the batch id;
-  a retried batch overwrites its own folder, and the current mart is the
-  newest version of each group.
+* ``crime_long_stream``: the incident count mart kept current by the counts of
+  each micro-batch (per group, force and small area), stored in a folder named
+  by the batch id; a retried batch overwrites its own folder.  The current mart
+  adds them up, so late rows for old months update their old groups, and the
+  work of a batch grows with its own rows, not with all groups seen so far.
 * ``certificates_upsert_stream``: arriving certificate batches are staged and
   merged into a latest-per-address table kept in postcode-hash buckets.  Each
   batch rewrites only the buckets its rows fall in, as a new version named by
@@ -25,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import StructType
 
-from placemart.operators.dedup import keep_first, latest_per_key
+from placemart.operators.dedup import latest_per_key
 from placemart.plans import crime, staging
 
 UPSERT_COLUMNS = ["postcode", "addr_key", "lmk_key", "lodgement_date", "current_energy_rating",
@@ -51,20 +50,17 @@ def crime_long_stream(spark: SparkSession, landing: str, schema: StructType, tar
                       files_per_trigger: int = 1) -> StreamingQuery:
     """Maintain the long incident mart from incident files arriving in ``landing``."""
     cells = crime.crime_cells(staging.stage_crime(_source(spark, landing, schema, files_per_trigger)))
-    counts = crime.crime_mart_long(cells)
 
-    def write_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        crime.partial_counts(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    return (counts.writeStream.outputMode("update").foreachBatch(write_changes)
+    return (cells.writeStream.foreachBatch(write_counts)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_crime_long(spark: SparkSession, target: str) -> DataFrame:
-    """Current incident mart: the newest version of each group."""
-    changes = spark.read.parquet(target)
-    current = keep_first(changes, crime.LONG_COLUMNS[:7], [F.col("batch_id").desc()])
-    return current.select(*crime.LONG_COLUMNS)
+    """Current incident mart: the stored counts of all batches, added up."""
+    return crime.merged_counts(spark.read.parquet(target))
 
 
 # Number of postcode-hash buckets of the latest-certificate table; a batch
