@@ -202,6 +202,14 @@ def test_common_character_bound_never_below_lcs(spark):
         assert _lcs_dp(a, b) <= bound <= min(len(a), len(b))
 
 
+def test_common_character_bound_takes_few_columns_and_holds_repeats(spark):
+    """Characters repeated more often than the bits hold still count."""
+    assert len(character_counts("a", "ca")) <= 5
+    df = spark.createDataFrame([("A" * 20 + "é" * 9, "A" * 15 + "é" * 9)], "a string, b string")
+    df = df.select(*character_counts("a", "ca"), *character_counts("b", "cb"))
+    assert df.select(common_character_bound("ca", "cb")).first()[0] == 24
+
+
 def test_chunked_blocks_give_every_pair_once(spark):
     left = spark.createDataFrame([(f"P{i % 3}", f"L{i}") for i in range(60)], "block string, lid string")
     right = spark.createDataFrame([(f"P{i % 2}", f"R{i}") for i in range(50)] + [(None, "RX")],
