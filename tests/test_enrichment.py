@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from placemart.operators import linkage
 from placemart.plans import staging, transactions
 from placemart.plans.workspace import Workspace
+from tests.compare import canon_rows
 
 
 def enriched(spark, sales):
@@ -39,3 +40,23 @@ def test_rows_of_one_transaction_share_its_link_but_not_their_place(spark):
     by_id = {r[0]: tuple(r)[1:3] for r in ws.links.collect()}
     assert by_id == {i: (key, kind) for i, _, key, kind, _ in got}
     assert ws.links.columns == linkage.LINK_COLUMNS
+
+
+def staged(spark):
+    """Made-up sales with untidy addresses, as staged."""
+    ws = enriched(spark, [])
+    rows = [("a", " Flat 1 ", "12", "High Street (East)", "2024-03-05"), ("b", "", "1", "high street", "2023-01-02"), ("c", None, None, None, "2023-12-31")]
+    raw = spark.createDataFrame(rows, "transaction_id string, saon string, paon string, street string, transfer_date string")
+    given = {"price": "250000", "postcode": "AB1 2CD", "sale_category": "A", "record_status": "A"}
+    ws.__dict__["staged_sales"] = staging.stage_sales(raw.select("*", *[
+        F.lit(given.get(c, "x")).alias(c) for c in staging.SALES_SOURCE_COLUMNS if c not in raw.columns]))
+    return ws
+
+
+def test_mart_rows_move_without_derived_columns(spark):
+    ws = staged(spark)
+    moved = transactions.without_derived(ws.enriched_sales)
+    assert not {"addr_key", "transfer_month", "cert_before_sale", "cell_r7"} & set(moved.columns)
+    got = transactions.finished_mart(moved)
+    assert got.dtypes == ws.transactions_mart.dtypes
+    assert canon_rows(got.collect()) == canon_rows(ws.transactions_mart.collect())
