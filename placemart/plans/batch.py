@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placemart.plans import crime, income, reports
+from placemart.plans import crime, income, reports, transactions
 from placemart.plans.workspace import Workspace
 from placemart.sources.sinks import write_mart, write_report, write_stage
 from placemart.sources.tables import preflight
@@ -29,6 +29,7 @@ class Step:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     report: bool = False
+    finish: Callable[[DataFrame], DataFrame] | None = None  # adds columns that need not move with the rows
 
 
 # Steps in run order.  The name of a step is also the workspace table it
@@ -41,7 +42,8 @@ STEPS: list[Step] = [
     Step("links", lambda ws: ws.links),
     Step("address_links", lambda ws: ws.address_links),
     Step("enriched_sales", lambda ws: ws.enriched_sales),
-    Step("transactions_mart", lambda ws: ws.transactions_mart, "transfer_year", ("transaction_id",)),
+    Step("transactions_mart", lambda ws: transactions.without_derived(ws.enriched_sales), "transfer_year", ("transaction_id",),
+         finish=transactions.finished_mart),
     Step("staged_crime", lambda ws: ws.staged_crime),
     Step("crime_cells", lambda ws: ws.crime_cells),
     Step("crime_long", lambda ws: ws.crime_long, "year", ("month_date", "cell_r7")),
@@ -64,8 +66,8 @@ def _store(spark: SparkSession, step: Step, df: DataFrame, path: str) -> DataFra
         write_report(df, path)
         return spark.read.schema(df.schema).json(path)
     if step.partition_by:
-        write_mart(df, path, step.partition_by, step.sort_by)
-        return spark.read.parquet(path).select(*df.columns)
+        write_mart(df, path, step.partition_by, step.sort_by, finish=step.finish)
+        return spark.read.parquet(path).select(*(step.finish(df) if step.finish else df).columns)
     write_stage(df, path)
     return spark.read.parquet(path)
 

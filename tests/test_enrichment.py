@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from placemart.operators import linkage
 from placemart.plans import staging, transactions
+from placemart.plans.batch import STEPS
 from placemart.plans.workspace import Workspace
 from tests.compare import canon_rows
 
@@ -60,3 +61,10 @@ def test_mart_rows_move_without_derived_columns(spark):
     got = transactions.finished_mart(moved)
     assert got.dtypes == ws.transactions_mart.dtypes
     assert canon_rows(got.collect()) == canon_rows(ws.transactions_mart.collect())
+
+
+def test_batch_adds_cells_after_rows_have_moved(spark):
+    ws = staged(spark)
+    step = next(s for s in STEPS if s.name == "transactions_mart")
+    moved = step.build(ws)
+    assert "cell_r7" not in moved.columns and step.finish(moved).columns == transactions.MART_COLUMNS
