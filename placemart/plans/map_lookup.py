@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placemart.functions.grid import cell_window, curve_position
@@ -15,17 +16,30 @@ ROWS_PER_FILE = 1_000_000
 LEAST_FILES = 64
 
 
-def store_for_map(mart: DataFrame, folder: str, cell: str = "cell_r7", rows_per_file: int = ROWS_PER_FILE) -> None:
+def store_for_map(mart: DataFrame, folder: str, cell: str = "cell_r7", rows_per_file: int = ROWS_PER_FILE,
+                  counts: DataFrame | None = None, finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write ``mart`` in the order of a space-filling curve over ``cell``, with an index of its files.
 
     Rows of one area end up in the same few files.  A cell with very many rows
     is spread over several.  Small marts are cut into ``LEAST_FILES`` files, too,
     so that a window never reads most of them.
+
+    The rows per cell tell each row its file, so the mart is computed and moved
+    once.  ``counts`` gives them (``cell``, ``count``) where they are cheaper to
+    get than from ``mart``.  ``finish`` adds columns that need not move.
     """
-    placed = materialise(mart.withColumn("place", curve_position(cell)))  # the range split below samples its input
-    files = max(LEAST_FILES, -(-placed.count() // rows_per_file))
-    (placed.repartitionByRange(files, "place", F.xxhash64("transaction_id")).sortWithinPartitions("place")
-     .write.parquet(f"{folder}/rows"))
+    counts = materialise(mart.groupBy(cell).count() if counts is None else counts)
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    files = max(LEAST_FILES, -(-total // rows_per_file))
+    # One row per cell, not per sale: a country has some ten thousand cells.
+    earlier = Window.orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(F.col(cell).alias("_cell"), F.col("count").alias("_rows"), curve_position(cell).alias("_place")).select(
+        "_cell", "_rows", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    position = F.col("_start") + F.pmod(F.xxhash64("transaction_id"), F.col("_rows"))
+    placed = (mart.join(F.broadcast(starts), F.col(cell).eqNullSafe(F.col("_cell")), "left")
+              .withColumn("_file", F.coalesce(F.floor(position * files / max(total, 1)).cast("int"), F.lit(0))))
+    moved = placed.repartitionById(files, "_file").select(*mart.columns)
+    (finish(moved) if finish else moved).withColumn("place", curve_position(cell)).sortWithinPartitions("place").write.parquet(f"{folder}/rows")
     stored = mart.sparkSession.read.parquet(f"{folder}/rows")
     (stored.groupBy(F.col("_metadata.file_name").alias("file"))
      .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count(F.lit(1)).alias("rows"))

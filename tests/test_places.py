@@ -53,6 +53,21 @@ def test_map_windows_read_few_files(spark, tmp_path):
     assert map_lookup.answer_windows(spark, folder, []).count() == 0
 
 
+def test_a_stored_map_is_computed_once(spark, tmp_path):
+    """With known counts per cell, no row of the mart is computed a second time to cut it into files."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(5000).selectExpr("cast(id as string) transaction_id", "concat('7:', id % 70 - 35, ':3') cell_r7")
+    map_lookup.store_for_map(rows.mapInArrow(counted, rows.schema), str(tmp_path / "map"), counts=rows.groupBy("cell_r7").count())
+    sizes = [r["rows"] for r in spark.read.parquet(str(tmp_path / "map" / "index")).collect()]
+    assert seen.value == sum(sizes) == 5000 and len(sizes) == map_lookup.LEAST_FILES and max(sizes) < 2 * 5000 / len(sizes)
+
+
 def test_curve_positions_differ(spark):
     cells = spark.createDataFrame([(f"8:{q}:{r}",) for q in range(-9, 9) for r in range(-9, 9)], "cell string")
     assert cells.select(curve_position("cell")).distinct().count() == 18 * 18
