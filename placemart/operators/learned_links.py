@@ -70,7 +70,9 @@ def compared_pairs(sales: DataFrame, certs: DataFrame) -> DataFrame:
 def pattern_counts(pairs: DataFrame, sales: DataFrame, certs: DataFrame) -> list[tuple[dict, float]]:
     """Number of pairs per combination of outcomes: at most one entry per combination."""
     counts = [({c: r[c] for c in COMPARISONS if r[c]}, float(r["count"])) for r in pairs.groupBy(*COMPARISONS).count().collect()]
-    addresses = sales.select("postcode", "addr_key", "street", "property_type").distinct()
+    # Within a postcode, hashes tell addresses apart well enough to count them, and move less than their text.
+    parts = [F.coalesce(c, F.lit("\0")) for c in ("addr_key", "street", "property_type")]
+    addresses = sales.select("postcode", F.xxhash64(*parts).alias("address")).distinct()
     both = (addresses.groupBy("postcode").agg(F.count(F.lit(1)).alias("a"))
             .join(certs.groupBy("postcode").agg(F.count(F.lit(1)).alias("b")), "postcode"))
     total = float(both.agg(F.sum(F.col("a").cast("double") * F.col("b"))).first()[0] or 0)

@@ -1,8 +1,10 @@
 """Learned link weights on addresses made up here, half of which are written differently on the certificate."""
 
 import random
+from types import SimpleNamespace
 
 from placemart.operators import learned_links as learned
+from placemart.plans import jobs
 
 
 def test_links_follow_numbers_and_names(spark):
@@ -39,3 +41,19 @@ def test_without_any_pair(spark):
     pairs = learned.compared_pairs(sold, none)
     model = learned.learn_weights(learned.pattern_counts(pairs, sold, none))
     assert [tuple(r) for r in learned.best_links(sold, none, pairs, model).collect()] == [("a", None, 0.0)]
+
+
+def test_the_fixed_threshold_is_measured_on_the_stored_addresses(spark, monkeypatch, tmp_path, caplog):
+    """Both errors come from the same sale addresses and certificates; neither is staged again."""
+    homes = [(f"{i}", f"P{i % 9}", f"{i} HIGH STREET") for i in range(90)]
+    sold = spark.createDataFrame([(f"s{i}", p, key, "HIGH STREET", "T") for i, p, key in homes],
+                                 "transaction_id string, postcode string, addr_key string, street string, property_type string")
+    certs = spark.createDataFrame([(f"c{i}", p, key, "HOUSE", int(i)) for i, p, key in homes],
+                                  "lmk_key string, postcode string, addr_key string, property_type string, uprn long")
+    numbers = spark.createDataFrame([(f"s{i}", int(i)) for i, *_ in homes], "transaction_id string, uprn long")
+    tables = SimpleNamespace(staged_sales=sold, staged_certificates=certs, src=SimpleNamespace(table=lambda name: numbers))
+    monkeypatch.setattr(jobs, "Workspace", lambda spark, root: tables)
+    with caplog.at_level("INFO", logger=jobs.__name__):
+        links = jobs.learned_weight_links(spark, "", str(tmp_path / "weights"))
+    assert {tuple(r) for r in links.select("transaction_id", "lmk_key").collect()} == {(f"s{i}", f"c{i}") for i, *_ in homes}
+    assert "error of learned links 0.0, of the fixed threshold 0.0" in caplog.text
